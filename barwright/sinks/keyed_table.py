@@ -96,7 +96,6 @@ class KeyedTable:
         staging = new_run_dir(self.spark, "staging")
         self._write(new_contents, staging, "overwrite")
         staged = self.spark.read.parquet(staging)
-        staged = staged.select(*[c for c in self.spark.read.parquet(self.path).columns])
         self._write(staged, self.path, "overwrite")
         present = {tuple(r) for r in staged.select(*self.partitions).distinct().collect()}
         schema = staged.drop(*self.partitions).schema
@@ -109,7 +108,13 @@ class KeyedTable:
         remove_own_folder(self.spark, staging)
 
     def upsert(self, incoming: DataFrame) -> None:
-        """Incoming rows replace every non-key column of stored rows with the same key."""
+        """Incoming rows replace every non-key column of stored rows with the same key.
+
+        A table that does not exist yet is created from ``incoming``.
+        """
+        if not self.exists():
+            self.create(incoming)
+            return
         inc = self._with_part(incoming)
         parts = self._touched(inc)
         stored = self._stored_in(parts)

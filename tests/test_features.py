@@ -1,0 +1,110 @@
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from barwright.operators import fracdiff, modes
+from barwright.plans import features
+from tests.conftest import data_dir
+from tests.oracle import compare_query
+
+FFD_KEY = ["instrument", "resolution", "fdim", "epoch"]
+
+
+def test_weights_known_values():
+    w = fracdiff.frac_diff_weights(0.3, 1e-4)
+    assert len(w) == 388
+    assert np.allclose(w[:5], [1, -0.3, -0.105, -0.0595, -0.0401625])
+    assert round(w.sum(), 6) == 0.128907
+    assert len(fracdiff.frac_diff_weights(0.3, 1e-2)) == 12
+    assert list(fracdiff.frac_diff_weights(1.0, 1e-4)) == [1.0, -1.0]
+
+
+def _dense(spark, values, start="2025-02-03 00:00:00"):
+    rows = [(1, "1H", i, float(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "instrument long, resolution string, i int, v double")
+    ts = F.timestamp_add("HOUR", F.col("i"), F.lit(start).cast("timestamp_ntz"))
+    return df.select("instrument", "resolution", ts.alias("epoch"), *[F.col("v").alias(c) for c in
+                     ["open", "high", "low", "close", "volume"]], F.col("v").cast("bigint").alias("trades"))
+
+
+def test_small_known_answer(spark):
+    out = fracdiff.frac_diff(_dense(spark, [10, 11, 13, 12, 15, 14]), 0.5, 0.1).orderBy("epoch").toPandas()
+    assert np.allclose(out["close"], [6.25, 4.125, 7.375, 5.0])
+
+
+def test_shorter_than_weights_gives_nothing(spark):
+    assert fracdiff.frac_diff(_dense(spark, [1.0] * 10), 0.3, 1e-4).count() == 0
+
+
+def test_chunked_equals_single_chunk(spark):
+    rng = np.random.default_rng(3)
+    vals = list(np.cumsum(rng.standard_normal(300)) + 100)
+    df = _dense(spark, vals)
+    # Knock out some prices to exercise the forward fill across chunk edges.
+    df = df.withColumn("close", F.when(F.hour("epoch").isin(3, 4, 5), None).otherwise(F.col("close")))
+    a = fracdiff.frac_diff(df, 0.4, 1e-2, chunk_buckets=16).orderBy("epoch").toPandas()
+    b = fracdiff.frac_diff(df, 0.4, 1e-2, chunk_buckets=100000).orderBy("epoch").toPandas()
+    assert len(a) == len(b) > 0
+    assert np.allclose(a["close"], b["close"])
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_frac_diff_bars(spark, name):
+    compare_query(features.frac_diff_bars(spark, data_dir(name)), data_dir(name), features.HOURLY_FRAC_DIFF_SQL,
+                  FFD_KEY, rtol=1e-9, atol=1e-6)
+
+
+@pytest.mark.parametrize("name", ["sf0.001"])
+def test_order_grid(spark, name):
+    compare_query(features.frac_diff_order_grid(spark, data_dir(name)), data_dir(name),
+                  features.HOURLY_ORDER_GRID_SQL, FFD_KEY, rtol=1e-9, atol=1e-6)
+
+
+@pytest.mark.parametrize("name", ["sf0.001"])
+def test_sample_rate(spark, name):
+    compare_query(features.sample_rate_job(spark, data_dir(name)), data_dir(name), features.SAMPLE_RATE_SQL,
+                  ["instrument", "resolution", "fdim"])
+
+
+def test_sample_rate_whole_day(spark):
+    rows = [(1, "1Min", i) for i in range(1441)]
+    df = spark.createDataFrame(rows, "instrument long, resolution string, i int").select(
+        "instrument", "resolution", F.lit(0.3).cast("decimal(9,6)").alias("fdim"),
+        F.timestamp_add("MINUTE", F.col("i"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).alias("epoch"))
+    r = features.sample_rate(df).first()
+    assert r["span_seconds"] == 86400 and abs(r["sample_rate_hz"] - 1441 / 86400) < 1e-15
+
+
+def test_modes_sum_to_close(spark):
+    ffd = features.frac_diff_bars(spark, data_dir("sf0.001"))
+    wide = modes.decompose(ffd).toPandas()
+    close = ffd.toPandas().merge(wide, on=FFD_KEY)
+    imfs = close[[f"imf_{i}" for i in range(16)]]
+    total = imfs.fillna(0).sum(axis=1)
+    for _, g in close.groupby("instrument"):
+        scale = g["close"].abs().max()
+        assert np.allclose(total[g.index], g["close"], atol=1e-6 * scale)
+    m = imfs.notna().sum(axis=1)
+    assert (m >= 1).all() and (m <= 16).all()
+    for _, g in close.groupby("instrument"):
+        assert m[g.index].nunique() == 1
+
+
+def test_two_tones_separate():
+    t = np.arange(2048.0)
+    fast = np.sin(2 * np.pi * t / 16)
+    comps = modes.sift(fast + np.sin(2 * np.pi * t / 128))
+    assert np.allclose(comps.sum(axis=0), fast + np.sin(2 * np.pi * t / 128))
+    assert np.abs(comps[0][200:-200] - fast[200:-200]).max() < 0.05
+
+
+def test_sine_amplitude_and_frequency():
+    n, p, a = 4096, 32, 3.0
+    x = a * np.sin(2 * np.pi * np.arange(n) / p)
+    fs = n / ((n - 1) * 60.0)
+    ip, f, amp = modes.instantaneous(x, fs)
+    core = slice(2 * p, n - 2 * p)
+    assert np.abs(amp[core] - a).max() <= 0.05 * a
+    assert np.abs(f[core] - 1 / (60 * p)).max() <= 0.05 / (60 * p)
+    assert ((ip >= 0) & (ip < 2 * np.pi)).all()
