@@ -121,6 +121,17 @@ class KeyedTable:
         merged = stored.join(inc.select(*self.key), self.key, "left_anti").unionByName(inc)
         self.replace_partitions(parts, merged)
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace all stored rows of ``keys`` by ``rows`` (whose keys are among ``keys``).
+
+        Keys without a row in ``rows`` end up removed.
+        """
+        ks = self._with_part(keys.select(*self.key))
+        parts = self._touched(ks)
+        stored = self._stored_in(parts)
+        merged = stored.join(ks.select(*self.key), self.key, "left_anti").unionByName(self._with_part(rows))
+        self.replace_partitions(parts, merged)
+
     def insert_if_absent(self, incoming: DataFrame) -> None:
         """Add incoming rows whose key is not stored; stored rows win."""
         inc = self._with_part(incoming)
