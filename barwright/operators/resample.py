@@ -17,6 +17,7 @@ from barwright.functions.resolution import (
     LABELS,
     RESOLUTIONS,
     bucket_start,
+    bucket_start_dyn,
     epoch_micros,
     from_micros,
     seconds_col,
@@ -84,37 +85,55 @@ def multi_resolution(bars: DataFrame, resolutions: list[str] | None = None,
     return reduce(DataFrame.unionByName, levels)
 
 
-def calendar(spans: DataFrame, seconds: int, keys: tuple[str, ...]) -> DataFrame:
+def calendar(spans: DataFrame, seconds: int | str, keys: tuple[str, ...]) -> DataFrame:
     """Every bucket start from ``first`` to ``last`` of each row of ``spans``.
 
-    Buckets are generated in two steps, chunks first and then the buckets of
-    each chunk, so a long series never becomes one huge array in one row.
+    ``seconds`` is the bucket length, or the name of a column of ``spans``
+    holding it per row.  Buckets are generated in two steps, chunks of
+    CALENDAR_CHUNK_BUCKETS first and then the buckets of each chunk, so a
+    long series never becomes one huge array in one row.
     """
-    chunk = seconds * CALENDAR_CHUNK_BUCKETS
-    step = F.expr(f"make_dt_interval(0, 0, 0, {seconds})")
-    chunk_step = F.expr(f"make_dt_interval(0, 0, 0, {chunk})")
+    secs = F.col(seconds) if isinstance(seconds, str) else F.lit(int(seconds))
+    step = F.make_dt_interval(secs=secs.cast("decimal(18,6)"))
+    chunk_secs = secs * F.lit(CALENDAR_CHUNK_BUCKETS)
+    chunk_step = F.make_dt_interval(secs=chunk_secs.cast("decimal(18,6)"))
+    extra = [seconds] if isinstance(seconds, str) else []
     chunks = spans.select(
-        *keys, "last",
+        *keys, *extra, "last",
         F.explode(F.sequence(F.col("first"), F.col("last"), chunk_step)).alias("chunk_start"),
     ).repartition(*keys, "chunk_start")
-    last_in_chunk = F.least(F.col("last"), F.timestamp_add("SECOND", F.lit(chunk - seconds), F.col("chunk_start")))
-    return chunks.select(*keys, F.explode(F.sequence(F.col("chunk_start"), last_in_chunk, step)).alias("epoch"))
+    secs = F.col(seconds) if isinstance(seconds, str) else F.lit(int(seconds))
+    last_in_chunk = F.least(
+        F.col("last"), F.timestamp_add("SECOND", secs * F.lit(CALENDAR_CHUNK_BUCKETS) - secs, F.col("chunk_start")))
+    return chunks.select(*keys, *extra, F.explode(F.sequence(F.col("chunk_start"), last_in_chunk, step)).alias("epoch"))
 
 
-def dense(bars_r: DataFrame, resolution: str, keys: tuple[str, ...] = ("instrument",)) -> DataFrame:
+def dense(bars_r: DataFrame, resolution: str | None, keys: tuple[str, ...] = ("instrument",)) -> DataFrame:
     """Resampled bars plus every empty bucket between each series' first and last bar.
 
     Empty buckets have NULL prices and zero volume and trades; observed rows
-    are passed through unchanged.
+    are passed through unchanged.  With ``resolution`` None each series uses
+    the label in its ``resolution`` column.
     """
-    d = seconds_of(resolution)
-    spans = bars_r.groupBy(*keys).agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
-    cal = calendar(spans, d, keys)
-    observed = bars_r.drop("resolution")
+    if resolution is None:
+        spans = bars_r.groupBy(*keys, "resolution").agg(
+            F.min("epoch").alias("first"), F.max("epoch").alias("last")).withColumn(
+            "_secs", seconds_col(F.col("resolution")))
+        cal = calendar(spans, "_secs", (*keys, "resolution")).drop("_secs")
+        join_keys = [*keys, "resolution", "epoch"]
+        observed = bars_r
+        label = F.col("resolution")
+    else:
+        d = seconds_of(resolution)
+        spans = bars_r.groupBy(*keys).agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
+        cal = calendar(spans, d, keys)
+        join_keys = [*keys, "epoch"]
+        observed = bars_r.drop("resolution")
+        label = F.lit(resolution)
     return (
-        cal.join(observed, [*keys, "epoch"], "left")
+        cal.join(observed, join_keys, "left")
         .select(
-            *keys, F.lit(resolution).alias("resolution"), "epoch",
+            *keys, label.alias("resolution"), "epoch",
             "open", "high", "low", "close",
             F.coalesce("volume", F.lit(0.0)).alias("volume"),
             F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
@@ -122,6 +141,16 @@ def dense(bars_r: DataFrame, resolution: str, keys: tuple[str, ...] = ("instrume
     )
 
 
+def resample_by_label(bars: DataFrame, keys: tuple[str, ...] = ("instrument",)) -> DataFrame:
+    """Resample each row to the resolution named in its ``resolution`` column."""
+    bucket = bucket_start_dyn(F.col("epoch"), seconds_col(F.col("resolution")))
+    return (
+        bars.groupBy(*keys, "resolution", bucket.alias("epoch"))
+        .agg(*bar_aggregates())
+        .select(*keys, "resolution", "epoch", "open", "high", "low", "close", "volume", "trades")
+    )
+
+
 def gap_report(bars: DataFrame, keys: tuple[str, ...] = ("instrument",), chunk_buckets: int = 4096) -> DataFrame:
     """Observed and empty buckets and the longest empty run per series and resolution.
 

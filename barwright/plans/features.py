@@ -33,9 +33,15 @@ def frac_diff_bars(spark: SparkSession, data_dir: str, resolution: str = "1H", d
 
 
 def frac_diff_sql(resolution: str = "1H", d: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH,
-                  orders: list[float] | None = None) -> str:
-    """DuckDB statement for :func:`frac_diff_bars` (or the union over ``orders``)."""
-    ctes = [CURRENT_BARS_CTE, resample_cte("bars", "current_bars", resolution), dense_cte("dense", "bars", resolution)]
+                  orders: list[float] | None = None, source: str = "current_bars",
+                  extra_ctes: list[str] | None = None) -> str:
+    """DuckDB statement for :func:`frac_diff_bars` (or the union over ``orders``).
+
+    ``source`` names the CTE of one-minute bars to resample; ``extra_ctes``
+    may define it on top of ``current_bars``.
+    """
+    ctes = [CURRENT_BARS_CTE, *(extra_ctes or []), resample_cte("bars", source, resolution),
+            dense_cte("dense", "bars", resolution)]
     ffill = ", ".join(
         f"last_value({c} IGNORE NULLS) OVER (PARTITION BY instrument ORDER BY epoch "
         f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {c}" for c in PRICES

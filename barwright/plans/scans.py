@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.resolution import LABELS, RESOLUTIONS, seconds_col, seconds_of
+from barwright.functions.resolution import RESOLUTIONS, seconds_col, seconds_of
 from barwright.operators import scans
 from barwright.operators.premium import pair_candidates
 from barwright.plans.bars import load_current_bars
-from barwright.plans.sql_parts import CURRENT_BARS_CTE, CURRENT_TICKS_CTE
+from barwright.plans.sql_parts import CURRENT_BARS_CTE
 from barwright.sources import backfill as bf
 from barwright.sources import requests as rq
 from barwright.sources.bars import current_ticks
@@ -220,5 +220,3 @@ SELECT p.resolution AS label, k.seconds::BIGINT AS seconds, k.seconds IS NOT NUL
        count(*)::BIGINT AS requests
 FROM parsed p LEFT JOIN known k ON k.label = p.resolution
 WHERE p.ok GROUP BY p.resolution, k.seconds"""
-
-__all__ = ["LABELS", "CURRENT_TICKS_CTE"]
