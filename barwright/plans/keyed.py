@@ -77,6 +77,14 @@ incoming AS (
 
 FEED_RECORDS_SQL = f"WITH {_FEED_CTE}\nSELECT * FROM records"
 
+FEED_CTE = _FEED_CTE
+
+MESSAGE_SUMMARY_SQL = f"""WITH {_FEED_CTE},
+counts AS (SELECT msg_id, count(*) AS n FROM records GROUP BY msg_id)
+SELECT v.msg_id, v.channel, v.received_at,
+       CASE WHEN v.ok THEN coalesce(c.n, 0)::INT END AS records
+FROM valid v LEFT JOIN counts c USING (msg_id)"""
+
 
 def bar_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert the latest feed record per key into the stored bars; return the new table."""

@@ -91,6 +91,11 @@ class KeyedTable:
             cond = term if cond is None else cond & term
         return stored.where(cond)
 
+    def read_touching(self, rows: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that ``rows`` (with ``time_col``) fall into."""
+        parts = self._touched(self._with_part(rows))
+        return self._stored_in(parts).drop(self.part_col)
+
     def replace_partitions(self, parts: list, new_contents: DataFrame) -> None:
         """Overwrite the listed partitions with ``new_contents`` (which has partition columns)."""
         staging = new_run_dir(self.spark, "staging")
