@@ -51,7 +51,7 @@ def backfill_csv_normalise(spark: SparkSession, data_dir: str, out_dir: str | No
     return rows
 
 
-_LINES_CTE = r"""
+BACKFILL_LINES_CTE = r"""
 hdr AS (
   SELECT file_name, trim(line) AS header, list_transform(string_split(line, ','), lambda x: trim(x)) AS names
   FROM backfill_lines WHERE line_no = 1
@@ -96,7 +96,7 @@ normalised AS (
   FROM kept
 )"""
 
-NORMALISED_BACKFILL_SQL = f"WITH {_LINES_CTE}\nSELECT * FROM normalised"
+NORMALISED_BACKFILL_SQL = f"WITH {BACKFILL_LINES_CTE}\nSELECT * FROM normalised"
 
 
 def missing_trade_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def missing_trade_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bf.missing_trade_counts(load_lines(spark, data_dir))
 
 
-MISSING_TRADE_COUNTS_SQL = f"""WITH {_LINES_CTE}
+MISSING_TRADE_COUNTS_SQL = f"""WITH {BACKFILL_LINES_CTE}
 SELECT h.file_name, count(k.line_no)::BIGINT AS data_lines,
        count(k.line_no) FILTER (WHERE k.number_missing)::BIGINT AS missing_number,
        min(k.line_no) FILTER (WHERE k.number_missing)::BIGINT AS first_missing_line
@@ -148,7 +148,7 @@ def backfill_bulk_load(spark: SparkSession, data_dir: str, table_path: str | Non
     return accepted
 
 
-BULK_LOAD_SQL = f"""WITH {_LINES_CTE}, {CURRENT_BARS_CTE},
+BULK_LOAD_SQL = f"""WITH {BACKFILL_LINES_CTE}, {CURRENT_BARS_CTE},
 vals AS (SELECT DISTINCT instrument, epoch, open, high, low, close, volume, number AS trades FROM normalised),
 per_key AS (SELECT instrument, epoch, count(*) AS versions FROM vals GROUP BY ALL)
 SELECT v.* FROM vals v JOIN per_key p USING (instrument, epoch)
@@ -161,7 +161,7 @@ def legacy_csv_convert(spark: SparkSession, data_dir: str, instrument_id: int =
     return bf.legacy_rows(load_lines(spark, data_dir), instrument_id, vpin_id)
 
 
-LEGACY_CONVERT_SQL = f"""WITH {_LINES_CTE}
+LEGACY_CONVERT_SQL = f"""WITH {BACKFILL_LINES_CTE}
 SELECT n.file_name, n.line_no, 1::BIGINT AS instrument, 1::BIGINT AS vpin, n.epoch, n.open, n.high, n.low,
        n.close, n.volume, n.number::DOUBLE AS trades
 FROM normalised n JOIN hdr h USING (file_name) WHERE h.names[1] = 'id'"""
@@ -174,7 +174,7 @@ def parse_bar_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("text", ep.alias("epoch"), iso_z(ep).alias("iso"))
 
 
-TIMESTAMP_TEXTS_SQL = f"""WITH {_LINES_CTE},
+TIMESTAMP_TEXTS_SQL = f"""WITH {BACKFILL_LINES_CTE},
 texts AS (SELECT DISTINCT epoch_text AS text FROM picked),
 p AS (
   SELECT text, CASE WHEN regexp_matches(text, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}')
@@ -198,7 +198,7 @@ def incremental_bar_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.newer_than_marks(load_current_bars(spark, data_dir), load_normalised(spark, data_dir))
 
 
-INCREMENTAL_SCAN_SQL = f"""WITH {_LINES_CTE}, {CURRENT_BARS_CTE},
+INCREMENTAL_SCAN_SQL = f"""WITH {BACKFILL_LINES_CTE}, {CURRENT_BARS_CTE},
 marks AS (SELECT instrument, max(epoch) AS mark FROM normalised GROUP BY instrument)
 SELECT c.* FROM current_bars c LEFT JOIN marks m USING (instrument)
 WHERE m.mark IS NULL OR c.epoch > m.mark"""
@@ -229,7 +229,7 @@ def incremental_bar_sync(spark: SparkSession, data_dir: str, root: str | None =
     return archive.read().select(*BAR_COLUMNS, "origin")
 
 
-INCREMENTAL_SYNC_SQL = f"""WITH {_LINES_CTE}, {CURRENT_BARS_CTE},
+INCREMENTAL_SYNC_SQL = f"""WITH {BACKFILL_LINES_CTE}, {CURRENT_BARS_CTE},
 archive AS (
   SELECT instrument, epoch, open, high, low, close, volume, number AS trades, 'backfill' AS origin
   FROM normalised

@@ -40,7 +40,7 @@ def feed_record_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
     return records
 
 
-_FEED_CTE = r"""
+FEED_CTE_BODY = r"""
 msgs AS (SELECT DISTINCT msg_id, channel, received_at, payload FROM feed_messages),
 valid AS (
   SELECT *, json_valid(payload) AS ok, json_type(payload) = 'ARRAY' AS is_array FROM msgs
@@ -75,11 +75,11 @@ incoming AS (
   QUALIFY row_number() OVER (PARTITION BY instrument, epoch ORDER BY received_at DESC, msg_id DESC, seq DESC) = 1
 )"""
 
-FEED_RECORDS_SQL = f"WITH {_FEED_CTE}\nSELECT * FROM records"
+FEED_RECORDS_SQL = f"WITH {FEED_CTE_BODY}\nSELECT * FROM records"
 
-FEED_CTE = _FEED_CTE
+FEED_CTE = FEED_CTE_BODY
 
-MESSAGE_SUMMARY_SQL = f"""WITH {_FEED_CTE},
+MESSAGE_SUMMARY_SQL = f"""WITH {FEED_CTE_BODY},
 counts AS (SELECT msg_id, count(*) AS n FROM records GROUP BY msg_id)
 SELECT v.msg_id, v.channel, v.received_at,
        CASE WHEN v.ok THEN coalesce(c.n, 0)::INT END AS records
@@ -95,7 +95,7 @@ def bar_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     return table.read().select(*BAR_COLUMNS)
 
 
-UPSERT_SQL = f"""WITH {CURRENT_BARS_CTE}, {_FEED_CTE}
+UPSERT_SQL = f"""WITH {CURRENT_BARS_CTE}, {FEED_CTE_BODY}
 SELECT instrument, epoch, open, high, low, close, volume, trades FROM current_bars c
 WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.instrument = c.instrument AND i.epoch = c.epoch)
 UNION ALL SELECT * FROM incoming"""
@@ -110,7 +110,7 @@ def bar_insert_if_absent(spark: SparkSession, data_dir: str, root: str | None =
     return table.read().select(*BAR_COLUMNS)
 
 
-INSERT_IF_ABSENT_SQL = f"""WITH {CURRENT_BARS_CTE}, {_FEED_CTE}
+INSERT_IF_ABSENT_SQL = f"""WITH {CURRENT_BARS_CTE}, {FEED_CTE_BODY}
 SELECT instrument, epoch, open, high, low, close, volume, trades FROM current_bars
 UNION ALL
 SELECT * FROM incoming i

@@ -127,6 +127,22 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def high_water_marks_sql() -> str:
+    """DuckDB statement for :func:`high_water_marks`."""
+    from barwright.plans.backfill import BACKFILL_LINES_CTE
+    from barwright.plans.keyed import FEED_CTE
+    from barwright.plans.sql_parts import CURRENT_TICKS_CTE
+
+    return f"""WITH {CURRENT_BARS_CTE}, {CURRENT_TICKS_CTE}, {FEED_CTE}, {BACKFILL_LINES_CTE}
+SELECT 'bars' AS source, instrument, max(epoch) AS last_epoch, count(*)::BIGINT AS rows FROM current_bars GROUP BY ALL
+UNION ALL
+SELECT 'ticks', instrument, max(ts), count(*)::BIGINT FROM current_ticks GROUP BY ALL
+UNION ALL
+SELECT 'feed', instrument, max(epoch), count(*)::BIGINT FROM records GROUP BY ALL
+UNION ALL
+SELECT 'backfill', instrument, max(epoch), count(*)::BIGINT FROM normalised GROUP BY ALL"""
+
+
 def run_request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, validated and defaulted run requests, each marked single or pair."""
     return rq.dispatch(read_table(spark, data_dir, "run_requests"))

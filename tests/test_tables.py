@@ -12,6 +12,7 @@ CASES = [
     (scans.trailing_bar_scan, scans.TRAILING_WEEK_SQL, BAR_KEY),
     (scans.trailing_bucket_scan, scans.TRAILING_HOURLY_BUCKETS_SQL, BAR_KEY),
     (scans.venue_listing, scans.VENUE_LISTING_SQL, ["venue_id"]),
+    (scans.high_water_marks, scans.high_water_marks_sql(), ["source", "instrument"]),
     (scans.run_request_dispatch, scans.RUN_REQUEST_DISPATCH_SQL, ["request_id"]),
     (scans.empty_series_report, scans.EMPTY_SERIES_SQL, ["request_id", "instrument"]),
     (scans.resolution_catalog, scans.RESOLUTION_CATALOG_SQL, ["label"]),
