@@ -36,6 +36,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/barwright-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Partitions to spread CPU-heavy grouped work over: at least the shuffle partition setting."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 

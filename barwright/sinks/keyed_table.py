@@ -13,6 +13,9 @@ This is single-writer and not atomic across partitions.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,22 @@ def _period_col(period: str, time_col: str):
     raise ValueError(f"unknown period {period!r}")
 
 
+@contextmanager
+def held(df: DataFrame):
+    """Keep ``df`` computed (memory, then local disk) while one table operation reads it several times.
+
+    Writing range-partitioned files samples the input before writing it, and
+    an upsert also lists the partitions it touches, so without this the
+    input's whole lineage would run two or three times.  A lost executor
+    only means recomputing its blocks from the lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 class KeyedTable:
     """A Parquet table with a declared key, partitioned by a period of ``time_col``."""
 
@@ -71,7 +90,8 @@ class KeyedTable:
 
     def create(self, df: DataFrame) -> "KeyedTable":
         """Write ``df`` as the whole table, replacing anything at the path."""
-        self._write(self._with_part(df), self.path, "overwrite")
+        with held(self._with_part(df)) as rows:
+            self._write(rows, self.path, "overwrite")
         return self
 
     def _touched(self, rows: DataFrame) -> list:
@@ -99,7 +119,8 @@ class KeyedTable:
     def replace_partitions(self, parts: list, new_contents: DataFrame) -> None:
         """Overwrite the listed partitions with ``new_contents`` (which has partition columns)."""
         staging = new_run_dir(self.spark, "staging")
-        self._write(new_contents, staging, "overwrite")
+        with held(new_contents) as rows:
+            self._write(rows, staging, "overwrite")
         staged = self.spark.read.parquet(staging)
         self._write(staged, self.path, "overwrite")
         present = {tuple(r) for r in staged.select(*self.partitions).distinct().collect()}
@@ -120,38 +141,39 @@ class KeyedTable:
         if not self.exists():
             self.create(incoming)
             return
-        inc = self._with_part(incoming)
-        parts = self._touched(inc)
-        stored = self._stored_in(parts)
-        merged = stored.join(inc.select(*self.key), self.key, "left_anti").unionByName(inc)
-        self.replace_partitions(parts, merged)
+        with held(self._with_part(incoming)) as inc:
+            parts = self._touched(inc)
+            stored = self._stored_in(parts)
+            merged = stored.join(inc.select(*self.key), self.key, "left_anti").unionByName(inc)
+            self.replace_partitions(parts, merged)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Replace all stored rows of ``keys`` by ``rows`` (whose keys are among ``keys``).
 
         Keys without a row in ``rows`` end up removed.
         """
-        ks = self._with_part(keys.select(*self.key))
-        parts = self._touched(ks)
-        stored = self._stored_in(parts)
-        merged = stored.join(ks.select(*self.key), self.key, "left_anti").unionByName(self._with_part(rows))
-        self.replace_partitions(parts, merged)
+        with held(self._with_part(keys.select(*self.key))) as ks, held(self._with_part(rows)) as rs:
+            parts = self._touched(ks)
+            stored = self._stored_in(parts)
+            merged = stored.join(ks.select(*self.key), self.key, "left_anti").unionByName(rs)
+            self.replace_partitions(parts, merged)
 
     def insert_if_absent(self, incoming: DataFrame) -> None:
         """Add incoming rows whose key is not stored; stored rows win."""
-        inc = self._with_part(incoming)
-        parts = self._touched(inc)
-        stored = self._stored_in(parts)
-        merged = stored.unionByName(inc.join(stored.select(*self.key), self.key, "left_anti"))
-        self.replace_partitions(parts, merged)
+        with held(self._with_part(incoming)) as inc:
+            parts = self._touched(inc)
+            stored = self._stored_in(parts)
+            merged = stored.unionByName(inc.join(stored.select(*self.key), self.key, "left_anti"))
+            self.replace_partitions(parts, merged)
 
     def delete_keys(self, keys: DataFrame) -> None:
         """Remove stored rows whose key is in ``keys``."""
-        ks = self._with_part(keys.select(*self.key))
-        parts = self._touched(ks)
-        stored = self._stored_in(parts)
-        self.replace_partitions(parts, stored.join(ks.select(*self.key), self.key, "left_anti"))
+        with held(self._with_part(keys.select(*self.key))) as ks:
+            parts = self._touched(ks)
+            stored = self._stored_in(parts)
+            self.replace_partitions(parts, stored.join(ks.select(*self.key), self.key, "left_anti"))
 
     def append(self, rows: DataFrame) -> None:
         """Append rows (the caller guarantees their keys are new)."""
-        self._write(self._with_part(rows), self.path, "append")
+        with held(self._with_part(rows)) as r:
+            self._write(r, self.path, "append")
