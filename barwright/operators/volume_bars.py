@@ -6,8 +6,8 @@ setting is ``floor(c / threshold)``.  A bucket is labelled by its last row's
 epoch; the last bucket of a series is withheld unless its volume reaches the
 threshold, since an insert-only store would otherwise freeze a partial bar.
 
-Scale: the running sum is computed per day (a window over one series-day)
-plus an offset from a window over the per-day totals, so a hot instrument is
+Scale: the running sum is computed per day for bars and per hour for trades (a window over one series-day or hour)
+plus an offset from a window over those totals, so a hot instrument is
 never ranked in one task.  Cumulative volume is summed as DECIMAL(38,12),
 which is exact and independent of summation order, so bucket edges do not
 move with the partitioning.
@@ -29,14 +29,16 @@ def tick_rule_buy(close: Column, prev_close: Column, volume: Column) -> Column:
 
 
 def with_running_volume(rows: DataFrame, order: list[str], keys: tuple[str, ...] = ("instrument",),
-                        prev_cols: tuple[str, ...] = ()) -> DataFrame:
+                        prev_cols: tuple[str, ...] = (), chunk: str = "day") -> DataFrame:
     """Adds ``_c`` (exact cumulative volume before the row) and ``prev_<col>`` for ``prev_cols``.
 
-    ``rows`` has ``epoch`` (used for the day split), the ``order`` columns
-    and ``volume`` (NULL counts as 0).
+    ``rows`` has ``epoch`` (used for the time split), the ``order`` columns
+    and ``volume`` (NULL counts as 0).  ``chunk`` is the time unit the running
+    sum is split by (``day`` or ``hour``): one window task holds at most one
+    series for one such unit.
     """
     keys = list(keys)
-    r = rows.withColumn("_day", F.to_date("epoch")).withColumn("_v", F.coalesce(F.col("volume"), F.lit(0.0)).cast(EXACT))
+    r = rows.withColumn("_day", F.date_trunc(chunk, F.col("epoch"))).withColumn("_v", F.coalesce(F.col("volume"), F.lit(0.0)).cast(EXACT))
     ordering = F.struct(*[F.col(c) for c in order])
     days = r.groupBy(*keys, "_day").agg(
         F.sum("_v").alias("_dv"),
@@ -115,7 +117,7 @@ def trade_volume_bars(trades: DataFrame, settings: DataFrame) -> DataFrame:
         F.col("size").alias("volume"), F.lit(1).cast("bigint").alias("trades"), "side",
         trade_order("ts", "trade_id").alias("_ord"),
     )
-    r = with_running_volume(t, ["epoch", "trade_id"])
+    r = with_running_volume(t, ["epoch", "trade_id"], chunk="hour")
     r = r.withColumn("buy_volume", F.when(F.col("side") == "buy", F.col("volume")).otherwise(F.lit(0.0))).withColumn(
         "sell_volume", F.when(F.col("side") == "sell", F.col("volume")).otherwise(F.lit(0.0))).withColumn(
         "_v", F.col("volume").cast(EXACT))
