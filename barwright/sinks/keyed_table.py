@@ -121,7 +121,8 @@ class KeyedTable:
         staging = new_run_dir(self.spark, "staging")
         with held(new_contents) as rows:
             self._write(rows, staging, "overwrite")
-        staged = self.spark.read.parquet(staging)
+        # The schema is given because an emptied batch leaves no file to infer it from.
+        staged = self.spark.read.schema(new_contents.schema).parquet(staging)
         self._write(staged, self.path, "overwrite")
         present = {tuple(r) for r in staged.select(*self.partitions).distinct().collect()}
         schema = staged.drop(*self.partitions).schema
