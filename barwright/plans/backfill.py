@@ -37,16 +37,21 @@ def write_bulk_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def backfill_csv_normalise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_csv_normalise(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           skip_first_row: bool = False) -> DataFrame:
     """Normalise archive lines; write the quarantine, the missing-count audit and the bulk-load CSV.
 
-    The missing trade counts are counted before zero-fill hides them.
+    The missing trade counts are counted before zero-fill hides them.  With
+    ``skip_first_row`` the first bar of each file in epoch order is dropped.
     """
     out_dir = out_dir or new_run_dir(spark, "backfill")
     lines = load_lines(spark, data_dir)
     bf.missing_trade_counts(lines).write.mode("overwrite").parquet(f"{out_dir}/missing_trade_counts")
     bf.quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    rows = bf.normalised(lines).checkpoint()
+    rows = bf.normalised(lines)
+    if skip_first_row:
+        rows = bf.drop_first_row(rows)
+    rows = rows.checkpoint()
     write_bulk_csv(rows, f"{out_dir}/bulk_csv")
     return rows
 

@@ -129,3 +129,15 @@ def legacy_rows(lines: DataFrame, instrument_id: int = 1, vpin_id: int = 1) -> D
         F.lit(int(vpin_id)).cast("bigint").alias("vpin"), "epoch", *MEASURE_FIELDS,
         F.col("number").cast("double").alias("trades"),
     )
+
+
+def drop_first_row(rows: DataFrame) -> DataFrame:
+    """Remove, per file, the first row in epoch order (ties by line number).
+
+    An opt-in step for archives whose first exported bar is known to be
+    partial.  The first row comes from a per-file aggregate and an anti join,
+    so a large file is never ranked in one task.
+    """
+    first = rows.groupBy("file_name").agg(F.min(F.struct("epoch", "line_no")).alias("_f")).select(
+        "file_name", F.col("_f.line_no").alias("line_no"))
+    return rows.join(first, ["file_name", "line_no"], "left_anti")

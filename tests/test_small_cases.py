@@ -155,3 +155,17 @@ def test_frac_diff_is_linear(spark, xs, k):
     a = frac_diff(dense(xs), 0.4, 1e-2).orderBy("epoch").toPandas()["close"].to_numpy()
     b = frac_diff(dense([k * x for x in xs]), 0.4, 1e-2).orderBy("epoch").toPandas()["close"].to_numpy()
     assert np.allclose(b, k * a, atol=1e-9)
+
+
+def test_skip_first_row_is_per_file_and_opt_in(spark, scratch):
+    from barwright.plans import backfill
+    from tests.conftest import data_dir
+    d = data_dir("sf0.001")
+    full = backfill.backfill_csv_normalise(spark, d, f"{scratch}/a").toPandas()
+    cut = backfill.backfill_csv_normalise(spark, d, f"{scratch}/b", skip_first_row=True).toPandas()
+    per_file = full.groupby("file_name").size()
+    assert len(full) - len(cut) == len(per_file)
+    firsts = full.sort_values(["epoch", "line_no"]).groupby("file_name").head(1)
+    assert not set(zip(firsts["file_name"], firsts["line_no"])) & set(zip(cut["file_name"], cut["line_no"]))
+    lines = spark.read.text(f"{scratch}/a/bulk_csv").count()
+    assert lines == len(full)
