@@ -8,7 +8,6 @@ root and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwright.functions.resolution import LABELS
 from barwright.operators import resample as rs

@@ -116,3 +116,15 @@ def tick_premium_index(spark: SparkSession, data_dir: str, resolution: str = "5M
 
 
 TICK_PREMIUM_SQL = _premium_sql(f"{TICK_BARS_CTE}, {resample_cte('bars', 'tick_bars', '5Min')}", "bars")
+
+
+def premium_index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the premium index per valid pair at every resolution: level, spread and extremes."""
+    return pm.premium_stats(premium_index_all_resolutions(spark, data_dir))
+
+
+PREMIUM_STATS_SQL = "WITH premium AS (" + ALL_RESOLUTION_PREMIUM_SQL + """)
+SELECT spot_instrument, futures_instrument, resolution, count(*)::BIGINT AS buckets, min(epoch) AS first_epoch,
+       max(epoch) AS last_epoch, avg(premium_index) AS mean_premium, stddev_samp(premium_index) AS std_premium,
+       min(premium_index) AS min_premium, max(premium_index) AS max_premium
+FROM premium GROUP BY ALL"""

@@ -58,3 +58,9 @@ def test_premium_known_answer(spark):
     pairs = spark.createDataFrame([(1, 2)], "spot_instrument long, futures_instrument long")
     got = sorted(r["premium_index"] for r in premium_index(bars, pairs).collect())
     assert got == pytest.approx([-0.5, 1.0])
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_premium_stats(spark, name):
+    compare_query(markets.premium_index_stats(spark, data_dir(name)), data_dir(name), markets.PREMIUM_STATS_SQL,
+                  ["spot_instrument", "futures_instrument", "resolution"], rtol=1e-9, atol=1e-9)

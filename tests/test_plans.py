@@ -2,7 +2,7 @@
 
 import pytest
 
-from barwright.plans import bars, features, keyed, markets, scans, volume
+from barwright.plans import bars, features, markets, scans, volume
 from tests.conftest import data_dir
 
 

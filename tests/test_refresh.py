@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators import resample as rs
 from barwright.operators.fracdiff import frac_diff
-from barwright.plans import features, markets, refresh, scans
+from barwright.plans import features, markets, refresh
 from barwright.plans.bars import load_current_bars
 from barwright.sources import requests as rq
 from barwright.sources.tables import read_table

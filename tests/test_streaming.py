@@ -3,9 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from barwright.plans import features, keyed, markets
+from barwright.plans import keyed, markets
 from barwright.plans.bars import load_current_bars
 from barwright.sources.tables import read_table, stream_table
 from barwright.streaming import jobs
