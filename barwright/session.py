@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -16,21 +18,53 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach.  Only
-    a local-mode session without the setting gets a fresh temporary folder,
-    which is then also registered as the session's checkpoint folder.
+    a local-mode session without the setting (or a context checkpoint folder)
+    gets a fresh temporary folder, registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="barwright-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # A setting made after the context started is not picked up by it.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Prepare a session for the jobs.
+
+    ``DataFrame.checkpoint()`` becomes usable (the context gets the work root
+    as its folder), and the package is shipped to the Python workers.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        work_root(spark)
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per context.
+
+    The grouped NumPy kernels run in worker processes, which import the
+    package by name.  A zip of it is added with ``addPyFile``, the same way
+    code is shipped with ``spark-submit --py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="barwright-code-"), "barwright")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="barwright")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the work root for one job run."""
     return f"{work_root(spark)}/barwright-runs/{label}-{uuid.uuid4().hex[:12]}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.schemas import RAW_TABLES
+from barwright.session import ensure_checkpoint_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,6 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` of ``data_dir`` with its declared schema."""
+    ensure_checkpoint_dir(spark)
     reader = spark.read
     if name in RAW_TABLES:
         reader = reader.schema(RAW_TABLES[name])
@@ -25,6 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     The folder is watched for Parquet files named ``name.parquet`` or
     ``name*.parquet``; every new file becomes part of a later micro-batch.
     """
+    ensure_checkpoint_dir(spark)
     reader = (
         spark.readStream.schema(RAW_TABLES[name])
         .option("pathGlobFilter", f"{name}*.parquet")

@@ -24,10 +24,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ck = tempfile.mkdtemp(prefix="barwright-tests-")
-        session.conf.set("spark.checkpoint.dir", ck)
-        session.sparkContext.setCheckpointDir(ck)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barwright-tests-"))
     yield session
 
 
