@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -168,3 +169,40 @@ def test_skip_first_row_is_per_file_and_opt_in(spark, scratch):
     assert not set(zip(firsts["file_name"], firsts["line_no"])) & set(zip(cut["file_name"], cut["line_no"]))
     lines = spark.read.text(f"{scratch}/a/bulk_csv").count()
     assert lines == len(full)
+
+
+def test_volume_bar_edges_are_exact(spark):
+    from barwright.operators import volume_bars as vb
+    # Ten bars of 0.1 reach exactly 1.0; summed as doubles they would stop at 0.9999999999999999.
+    rows = [(1, minute(m), 1.0, 1.0, 1.0, 1.0 + m, 0.1, 1) for m in range(25)]
+    settings_df = spark.createDataFrame([(1, 1.0)], "vpin_id long, threshold double")
+    out = vb.bar_volume_bars(bars_df(spark, rows), settings_df).orderBy("epoch").collect()
+    assert [r["epoch"] for r in out] == [minute(9), minute(19)]
+    assert all(abs(r["volume"] - 1.0) < 1e-12 for r in out)
+    assert out[0]["buy_volume"] == pytest.approx(0.95) and out[0]["sell_volume"] == pytest.approx(0.05)
+
+
+def test_running_volume_does_not_depend_on_chunking(spark):
+    from barwright.operators import volume_bars as vb
+    rows = [(1, T0 + dt.timedelta(minutes=7 * i), 1.0, 1.0, 1.0, 1.0, float(i % 5) + 0.25, 1) for i in range(600)]
+    df = bars_df(spark, rows)
+    by_day = vb.with_running_volume(df, ["epoch"], chunk="day").select("epoch", "_c").orderBy("epoch").collect()
+    by_hour = vb.with_running_volume(df, ["epoch"], chunk="hour").select("epoch", "_c").orderBy("epoch").collect()
+    assert by_day == by_hour
+    assert by_day[-1]["_c"] == sum(r[6] for r in rows[:-1])
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from barwright.plans import features
+    from tests.conftest import data_dir
+    d = data_dir("sf0.001")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = features.frac_diff_bars(spark, d).orderBy("instrument", "epoch").toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = features.frac_diff_bars(spark, d).orderBy("instrument", "epoch").toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert len(one) == len(seven) > 0
+    assert np.allclose(one["close"], seven["close"], rtol=0, atol=1e-9)
