@@ -187,6 +187,34 @@ def gap_report(bars: DataFrame, keys: tuple[str, ...] = ("instrument",), chunk_b
     )
 
 
+def gap_runs(bars_r: DataFrame, resolution: str, keys: tuple[str, ...] = ("instrument",),
+             chunk_buckets: int = 4096) -> DataFrame:
+    """Every run of consecutive empty buckets between two observed buckets of a series.
+
+    One row per run: ``gap_start`` and ``gap_end`` (first and last empty
+    bucket) and ``buckets`` (its length).  The next observed bucket comes from
+    a window inside a chunk of buckets, or, for a chunk's last bucket, from a
+    window over the small per-chunk summary.
+    """
+    d = seconds_of(resolution)
+    step = F.lit(d * 1_000_000)
+    b = bars_r.select(*keys, "epoch").withColumn("_idx", (epoch_micros(F.col("epoch")) / step).cast("bigint"))
+    b = b.withColumn("_chunk", F.floor(F.col("_idx") / F.lit(chunk_buckets)).cast("bigint"))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_idx")
+    b = b.withColumn("_next", F.lead("_idx").over(w))
+    firsts = b.groupBy(*keys, "_chunk").agg(F.min("_idx").alias("_lo"))
+    wc = Window.partitionBy(*keys).orderBy("_chunk")
+    firsts = firsts.withColumn("_next_chunk_lo", F.lead("_lo").over(wc)).drop("_lo")
+    b = b.join(firsts, [*keys, "_chunk"]).withColumn("_next", F.coalesce("_next", "_next_chunk_lo"))
+    runs = b.where(F.col("_next") - F.col("_idx") > 1)
+    return runs.select(
+        *keys, F.lit(resolution).alias("resolution"),
+        from_micros((F.col("_idx") + 1) * step).alias("gap_start"),
+        from_micros((F.col("_next") - 1) * step).alias("gap_end"),
+        (F.col("_next") - F.col("_idx") - 1).cast("bigint").alias("buckets"),
+    )
+
+
 __all__ = [
-    "RESOLUTIONS", "bar_aggregates", "resample", "multi_resolution", "calendar", "dense", "gap_report",
+    "RESOLUTIONS", "bar_aggregates", "resample", "multi_resolution", "calendar", "dense", "gap_report", "gap_runs",
 ]

@@ -98,3 +98,17 @@ SELECT instrument, resolution, min(epoch) AS first_epoch, max(epoch) AS last_epo
        coalesce(max(gap), 0)::BIGINT AS longest_gap
 FROM gaps GROUP BY instrument, resolution
 """)
+
+
+def bar_gap_runs(spark: SparkSession, data_dir: str, resolution: str = "1H") -> DataFrame:
+    """Every run of empty buckets between observed bars, per instrument: closures, late listings, outages."""
+    return rs.gap_runs(bar_resample(spark, data_dir, resolution), resolution)
+
+
+HOURLY_GAP_RUNS_SQL = f"""WITH {CURRENT_BARS_CTE}, {resample_cte('bars', 'current_bars', '1H')},
+nexts AS (
+  SELECT instrument, epoch, lead(epoch) OVER (PARTITION BY instrument ORDER BY epoch) AS nxt FROM bars
+)
+SELECT instrument, '1H' AS resolution, epoch + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
+       ((epoch_us(nxt) - epoch_us(epoch)) // 3600000000 - 1)::BIGINT AS buckets
+FROM nexts WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(epoch) > 3600000000"""

@@ -35,3 +35,17 @@ def test_all_resolution_bars(spark, name):
 def test_bar_gaps(spark, name):
     compare_query(bars.bar_gap_report(spark, data_dir(name)), data_dir(name), bars.BAR_GAPS_SQL,
                   ["instrument", "resolution"])
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_gap_runs(spark, name):
+    compare_query(bars.bar_gap_runs(spark, data_dir(name)), data_dir(name), bars.HOURLY_GAP_RUNS_SQL,
+                  ["instrument", "resolution", "gap_start"])
+
+
+def test_gap_runs_cross_chunks(spark):
+    from barwright.operators import resample as rs
+    a = bars.bar_resample(spark, data_dir("sf0.001"))
+    small = rs.gap_runs(a, "1H", chunk_buckets=8).orderBy("instrument", "gap_start").collect()
+    big = rs.gap_runs(a, "1H").orderBy("instrument", "gap_start").collect()
+    assert small == big and len(big) > 0
