@@ -36,12 +36,11 @@ def _period_col(period: str, time_col: str):
 
 @contextmanager
 def held(df: DataFrame):
-    """Keep ``df`` computed (memory, then local disk) while one table operation reads it several times.
+    """Keep ``df`` computed (memory, then local disk) while one table operation reads it twice.
 
-    Writing range-partitioned files samples the input before writing it, and
-    an upsert also lists the partitions it touches, so without this the
-    input's whole lineage would run two or three times.  A lost executor
-    only means recomputing its blocks from the lineage.
+    An upsert lists the partitions its input touches and then merges the same
+    input, so without this the input's whole lineage would run twice.  A
+    lost executor only means recomputing its blocks from the lineage.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -78,9 +77,13 @@ class KeyedTable:
         return df.withColumn(self.part_col, _period_col(self.period, self.time_col))
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # REBALANCE hashes rows by table partition; adaptive execution then splits
+        # a skewed (hot) partition over several tasks and merges small ones, so
+        # files stay near the advisory size without a sampling pass.
+        order = [*self.partitions, *[k for k in self.key if k not in self.partitions]]
         (
-            df.repartitionByRange(n, *self.partitions, *[k for k in self.key if k not in self.partitions])
+            df.hint("rebalance", *self.partitions)
+            .sortWithinPartitions(*order)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", 5_000_000)
@@ -90,8 +93,7 @@ class KeyedTable:
 
     def create(self, df: DataFrame) -> "KeyedTable":
         """Write ``df`` as the whole table, replacing anything at the path."""
-        with held(self._with_part(df)) as rows:
-            self._write(rows, self.path, "overwrite")
+        self._write(self._with_part(df), self.path, "overwrite")
         return self
 
     def _touched(self, rows: DataFrame) -> list:
@@ -119,8 +121,7 @@ class KeyedTable:
     def replace_partitions(self, parts: list, new_contents: DataFrame) -> None:
         """Overwrite the listed partitions with ``new_contents`` (which has partition columns)."""
         staging = new_run_dir(self.spark, "staging")
-        with held(new_contents) as rows:
-            self._write(rows, staging, "overwrite")
+        self._write(new_contents, staging, "overwrite")
         # The schema is given because an emptied batch leaves no file to infer it from.
         staged = self.spark.read.schema(new_contents.schema).parquet(staging)
         self._write(staged, self.path, "overwrite")
@@ -176,5 +177,4 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows (the caller guarantees their keys are new)."""
-        with held(self._with_part(rows)) as r:
-            self._write(r, self.path, "append")
+        self._write(self._with_part(rows), self.path, "append")
