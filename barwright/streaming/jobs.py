@@ -10,7 +10,7 @@ from barwright.operators import ticks as tk
 from barwright.plans.bars import load_current_bars
 from barwright.plans.features import FFD_COLUMNS, frac_diff_sql
 from barwright.plans.keyed import FEED_CTE
-from barwright.schemas import MEASURES, OHLCVT_KEY
+from barwright.schemas import FFD, MEASURES, OHLCVT, OHLCVT_KEY
 from barwright.session import new_run_dir
 from barwright.sinks.keyed_table import KeyedTable
 from barwright.sources import feed as fd
@@ -46,6 +46,8 @@ def rolling_feature_refresh(spark: SparkSession, data_dir: str, root: str | None
     root = root or new_run_dir(spark, "feed-features")
     handler = feed_refresh_stream(spark, stream_table(spark, data_dir, "feed_messages"),
                                   load_current_bars(spark, data_dir), root)
+    if not handler.tables["ffd"].exists():
+        return spark.createDataFrame([], FFD)
     ffd = handler.tables["ffd"].read()
     return ffd.join(handler.touched_instruments(), "instrument", "left_semi").select(*FFD_COLUMNS)
 
@@ -107,7 +109,10 @@ def bar_change_subscription(spark: SparkSession, data_dir: str, root: str | None
 
     run_until_caught_up(stream_table(spark, data_dir, "feed_messages"),
                         Subscription(spark, record, f"{root}/delivered"), f"{root}/checkpoint")
-    return spark.read.parquet(handled).select("msg_id", "channel", "received_at", "records")
+    schema = "msg_id bigint, channel string, received_at timestamp_ntz, records int"
+    if not KeyedTable(spark, handled, ["msg_id"]).exists():
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(handled).select("msg_id", "channel", "received_at", "records")
 
 
 class TickBars:
@@ -142,6 +147,8 @@ def tick_bar_stream(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or new_run_dir(spark, "tick-stream")
     handler = TickBars(spark, root)
     run_until_caught_up(stream_table(spark, data_dir, "ticks"), handler, f"{root}/checkpoint")
+    if not handler.bars.exists():
+        return spark.createDataFrame([], OHLCVT)
     return handler.bars.read().select(*BAR_COLUMNS)
 
 

@@ -144,3 +144,11 @@ def test_subscription_sql(spark):
     d = data_dir("odd")
     from tests.oracle import compare_query
     compare_query(jobs.bar_change_subscription(spark, d), d, keyed.MESSAGE_SUMMARY_SQL, ["msg_id"])
+
+
+def test_streams_without_input_give_empty_results(spark, scratch):
+    # An empty landing folder: no micro-batch ever runs.
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    assert jobs.tick_bar_stream(spark, empty, root=os.path.join(scratch, "t")).count() == 0
+    assert jobs.bar_change_subscription(spark, empty, root=os.path.join(scratch, "s")).count() == 0
