@@ -65,12 +65,6 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.window(ts, f"{int(seconds)} seconds").start
 
 
-def bucket_index(ts: Column, seconds: int | Column) -> Column:
-    """Whole number of buckets of ``seconds`` between the 1970 origin and ``ts``."""
-    step = seconds * F.lit(1_000_000) if isinstance(seconds, Column) else F.lit(int(seconds) * 1_000_000)
-    return F.floor(epoch_micros(ts) / step).cast("bigint")
-
-
 def bucket_start_dyn(ts: Column, seconds: Column) -> Column:
     """Bucket start for a per-row bucket length given as a column of seconds."""
     step = seconds.cast("bigint") * F.lit(1_000_000)
