@@ -206,3 +206,12 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert len(one) == len(seven) > 0
     assert np.allclose(one["close"], seven["close"], rtol=0, atol=1e-9)
+
+
+def test_resolution_labels_are_case_sensitive(spark):
+    from barwright.functions.resolution import label_of, seconds_col, seconds_of
+    assert seconds_of("4H") == 14400 and label_of(300) == "5Min"
+    with pytest.raises(ValueError):
+        seconds_of("1min")
+    df = spark.createDataFrame([("1Min",), ("1min",), ("2H",), (None,)], "label string")
+    assert [r["s"] for r in df.select(seconds_col(F.col("label")).alias("s")).collect()] == [60, None, None, None]
