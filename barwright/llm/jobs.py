@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import credentials, exact_copies, fingerprints, mixing, near_copies, packing
+from barwright.llm import credentials, exact_copies, fingerprints, language_model, main_text, mixing, near_copies, packing, toxicity
 from barwright.sources.tables import read_table
 
 
@@ -58,3 +58,18 @@ def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, directly or through others."""
     return near_copies.label_near_copies(read_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier trained on the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    return language_model.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
