@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,11 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class WordCache:
     """Token ids of texts as little-endian 32-bit bytes, remembering the ids of words.
 
-    For tokenizers that drop white space and so never join words.  The memory
-    is emptied when it holds ``most_words`` words.
+    For tokenizers that ignore case and drop white space, and so never join words.
+    The memory is emptied when it holds ``most_words`` words.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -40,8 +41,8 @@ class WordCache:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        split = [normalize(t).split(" ") for t in texts]
+        # The capital sigma has two lower-case forms; the tokenizer knows only the common one.
+        split = [t.replace("\n", " ").replace("\u03a3", "\u03c3").lower().split(" ") for t in texts]
         if len(self.known) > self.most_words:
             self.known.clear()
         new = list(set().union(*split).difference(self.known))
@@ -50,6 +51,12 @@ class WordCache:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_cache(path: str) -> WordCache:
+    """One cache for all tasks of a Python worker."""
+    return WordCache(path)
+
+
 def sequence_sizes(tokens: int, capacity: int) -> list[int]:
     """Capacities that add up to ``tokens``: full ones, and a remainder in powers of two."""
     full, rest = divmod(tokens, capacity)
@@ -98,7 +105,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_token:
     end = np.array([end_token], "<u4").tobytes()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordCache(tokenizer_path)
+        cache = word_cache(tokenizer_path)
         next_id = TaskContext.get().partitionId() << 40
         ids: list = []
         tokens: list[bytes] = []
