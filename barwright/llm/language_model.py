@@ -12,6 +12,8 @@ before the text.
 
 from __future__ import annotations
 
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,7 +30,7 @@ from barwright.session import ensure_checkpoint_dir
 ORDER = 5
 _BITS = 12
 _MERGE_AT = 1 << 22
-SHARD_ROWS = 4_000_000  # n-grams of the model that a task holds at a time, 12 bytes each
+SHARD_ROWS = 2_000_000  # n-grams of the model that a task holds at a time, 12 bytes each
 
 
 def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,6 +161,27 @@ def _shard_of(grams, shards: int):
     return ((grams >> _BITS) & ((1 << 2 * _BITS) - 1)) * 40503 % 65521 % shards
 
 
+def _packed(model: DataFrame, shards: int) -> DataFrame:
+    """The model as one row of bytes per shard.  N-grams too short to name a shard are part of each."""
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        tables = {k: (own["key"].to_numpy(), own["value"].to_numpy()) for k, own in rows.groupby("order")}
+        return pd.DataFrame({"shard": rows["shard"].iloc[:1], "model": [pickle.dumps(tables)]})
+
+    def place(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            # A context lacks the last character.
+            order, key = batch["order"].to_numpy(), batch["key"].to_numpy()
+            shard = _shard_of(np.where(order > 10, key << _BITS, key), shards)
+            short = order % 10 <= 2
+            yield batch[~short].assign(shard=shard[~short])
+            for k in range(shards):
+                yield batch[short].assign(shard=k)
+
+    columns = "order int, key long, value float, shard int"
+    return model.mapInPandas(place, columns).groupBy("shard").applyInPandas(pack, "shard int, model binary")
+
+
 def perplexities(docs: DataFrame, model: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """doc_id, characters and perplexity of every document.
 
@@ -168,18 +191,15 @@ def perplexities(docs: DataFrame, model: DataFrame, shard_rows: int = SHARD_ROWS
     """
     spark = docs.sparkSession
     shards = max(1, -(-model.count() // shard_rows))
-    # Short n-grams belong to every shard; a context lacks the last character.
-    key = F.when(F.col("order") > 10, F.shiftleft("key", _BITS)).otherwise(F.col("key"))
-    pair = F.shiftright(key, _BITS).bitwiseAND((1 << 2 * _BITS) - 1)
-    placed = model.withColumn("shard", F.when(F.col("order") % 10 > 2, pair * 40503 % 65521 % shards))
+    packed = stored(_packed(model, shards), "language-model-shards")
     parts = []
     for shard in range(shards):
-        rows: pd.DataFrame = placed.where(F.col("shard").isNull() | (F.col("shard") == shard)).drop("shard").toPandas()
-        shared = spark.sparkContext.broadcast({k: tuple(rows.loc[rows["order"] == k, c].to_numpy() for c in ("key", "value"))
-                                               for k in [*range(1, ORDER + 1), *range(11, ORDER + 11)]})
+        row = packed.where(F.col("shard") == shard).select("model").first()
+        shared = spark.sparkContext.broadcast(bytes(row[0]) if row else pickle.dumps({}))
 
         def score(batches: Iterator[pa.RecordBatch], shard=shard, shared=shared) -> Iterator[pa.RecordBatch]:
-            tables = {k: Table(*rows) for k, rows in shared.value.items()}
+            tables = defaultdict(lambda: Table(np.zeros(0, np.int64), np.zeros(0, np.float32)))
+            tables |= {k: Table(*rows) for k, rows in pickle.loads(shared.value).items()}
             for batch in batches:
                 for first, data, offsets in text_chunks(batch.column("text"), 1 << 20):
                     grams, starts = ngrams(data, offsets)
