@@ -236,7 +236,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, sl
     ensure_checkpoint_dir(docs.sparkSession)
     trusted = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    model = train(docs.select("doc_id", "text").join(trusted.where(~aside), "doc_id", "left_semi"))
+    # Trusted documents grow with the corpus, so their ids are never broadcast.
+    model = train(docs.select("doc_id", "text").join(trusted.where(~aside).hint("merge"), "doc_id", "left_semi"))
     scores = stored(perplexities(docs, model), "perplexities").alias("s")
     rows = docs.select("doc_id", "lang").alias("d").join(scores, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id"))).select(
         "d.doc_id", "lang", "characters", "perplexity")
@@ -251,5 +252,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, sl
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is not rejected, with their columns."""
-    rejected = stored(score_quality(docs, labels).where("NOT kept").select("doc_id").distinct(), "rejected").alias("r")
+    rejected = stored(score_quality(docs, labels).where("NOT kept").select("doc_id").distinct(), "rejected").hint("merge").alias("r")
     return docs.alias("d").join(rejected, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")), "left_anti").select("d.*")

@@ -150,7 +150,7 @@ def links_between(left: list[np.ndarray], right: list[np.ndarray] | None, percen
 def _group_links(members: DataFrame, percent: int) -> DataFrame:
     """Links within groups: members has hub, x, y (the blocks to compare), block, node and shingles."""
 
-    def compare(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, x, y = key
         rows = rows.sort_values(["block", "node"])
         own = rows["block"].to_numpy() == x
@@ -201,7 +201,7 @@ def label_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                                                  names=["node", "shingles"])
 
     wanted = stored(groups.select("node").distinct(), "near-copy-nodes")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted.hint("merge"), "node")
     sets = texts.mapInArrow(shingles, "node long, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = (placed.join(sets, "node").select("hub", "node", "block", "shingles", other.alias("other"))
@@ -222,4 +222,4 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     A doc_id that repeats goes with all its rows if one of them is a near copy.
     """
     dropped = stored(label_near_copies(docs, words, percent).where("NOT kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
