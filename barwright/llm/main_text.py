@@ -1,7 +1,7 @@
 """The main text of web pages: the best-scoring contiguous run of words and tags.
 
-Every word scores 1, every tag a negative number: the more often pages have that
-tag outside their article, the lower.  These weights are learned from the pages
+Every word scores 1, every tag a negative number: the lower, the more often pages
+have that tag outside their article rather than inside.  These weights are learned from the pages
 that mark their article with exactly one ``article`` or ``main`` element; the
 search itself does not look at these elements.  One linear scan finds the run
 with the highest sum, and elements within it that are no content are left out.
@@ -9,6 +9,7 @@ with the highest sum, and elements within it that are no content are left out.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -39,7 +40,8 @@ BOILERPLATE_LABELS = frozenset("""ad ads advert adverts advertisement advertisin
     notices pager pagination popup promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
 ARTICLE = ("article", "main")
-WORST = 20.0  # the cost of a tag that occurs outside articles only
+LEAST_COST = 0.1  # of a tag that is at least as frequent within articles
+UNKNOWN_COST = 2.0
 
 
 @dataclass
@@ -104,9 +106,8 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     """The text of the run of tokens with the highest sum; of equal runs, the first and longest."""
     page = read_page(html)
     best, span, total, start = 0.0, (0, 0), 0.0, 0
-    unknown = costs.get("", WORST / 2)
     for i, (tag, text) in enumerate(zip(page.tags, page.texts)):
-        total += -costs.get(tag, unknown) if tag else len(text.split())
+        total += -costs.get(tag, UNKNOWN_COST) if tag else len(text.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total >= best and not tag:
@@ -115,7 +116,7 @@ def main_text(html: str, costs: dict[str, float]) -> str:
 
 
 def tag_costs(pages: DataFrame) -> dict[str, float]:
-    """The cost of every tag: its share outside the article, over all pages that mark exactly one."""
+    """The cost of every tag, from its log-odds to be outside the article, over all pages that mark exactly one."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         within, without = Counter(), Counter()
@@ -136,7 +137,7 @@ def tag_costs(pages: DataFrame) -> dict[str, float]:
 
     sums = (pages.select("html").mapInPandas(count, "tag string, within long, without long")
             .groupBy("tag").agg(F.sum("within"), F.sum("without")).collect())  # a row for each tag of HTML at most
-    return {tag: WORST * (outside + 0.01) / (inside + outside + 1) for tag, inside, outside in sums}
+    return {tag: LEAST_COST + 2 * max(0.0, math.log((outside + 0.5) / (inside + 0.5))) for tag, inside, outside in sums}
 
 
 KNOWN = VOID | INLINE | BOILERPLATE | frozenset("""address blockquote caption center dd details div dl dt fieldset figcaption figure h1
