@@ -19,8 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,12)"
-# Largest number of bucket-size settings expanded per row.
-MAX_SETTINGS = 1000
 
 
 def tick_rule_buy(close: Column, prev_close: Column, volume: Column) -> Column:
@@ -61,13 +59,8 @@ def with_running_volume(rows: DataFrame, order: list[str], keys: tuple[str, ...]
 
 
 def settings_array(settings: DataFrame) -> Column:
-    """The (vpin_id, threshold) settings as a literal array, for a per-row explode.
-
-    Settings are a fixed, small dimension; more than MAX_SETTINGS is refused.
-    """
-    rows = settings.select("vpin_id", "threshold").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError("too many bucket-size settings")
+    """The (vpin_id, threshold) settings, a fixed small dimension, as a literal array for a per-row explode."""
+    rows = settings.select("vpin_id", "threshold").collect()
     return F.array(*[F.struct(F.lit(int(r["vpin_id"])).cast("bigint").alias("vpin"),
                               F.lit(float(r["threshold"])).alias("threshold")) for r in rows])
 
@@ -76,7 +69,8 @@ def bucket(rows: DataFrame, settings: DataFrame, keys: tuple[str, ...] = ("instr
     """Aggregate rows carrying ``_c`` and ``buy_volume``/``sell_volume`` into volume bars per setting."""
     keys = list(keys)
     s = rows.withColumn("_s", F.explode(settings_array(settings))).select("*", "_s.vpin", "_s.threshold").drop("_s")
-    s = s.withColumn("_b", F.floor(F.col("_c") / F.col("threshold").cast(EXACT)).cast("bigint"))
+    # Integral division: a decimal quotient is rounded and could reach the next bucket.
+    s = s.withColumn("_b", F.expr(f"_c div CAST(threshold AS {EXACT})"))
     g = s.groupBy(*keys, "vpin", "_b").agg(
         F.max("epoch").alias("epoch"),
         F.min_by("open", F.col("_ord")).alias("open"),

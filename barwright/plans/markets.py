@@ -10,7 +10,9 @@ from barwright.operators import resample as rs
 from barwright.operators import ticks as tk
 from barwright.plans.bars import all_resolution_bars, bar_resample
 from barwright.plans.sql_parts import CURRENT_BARS_CTE, CURRENT_TICKS_CTE, bucket_sql, resample_cte
+from barwright.schemas import PREMIUM_INDEX_KEY
 from barwright.session import new_run_dir
+from barwright.sinks.keyed_table import KeyedTable
 from barwright.sources import bars as src
 from barwright.sources.tables import read_table
 
@@ -89,9 +91,16 @@ JOIN {bars} f ON f.instrument = p.futures_instrument AND f.epoch = s.epoch AND f
 WHERE s.close IS NOT NULL AND s.close <> 0 AND f.close IS NOT NULL"""
 
 
-def premium_index(spark: SparkSession, data_dir: str, resolution: str = "1H") -> DataFrame:
-    """Premium index of every valid pair at ``resolution``."""
-    return pm.premium_index(bar_resample(spark, data_dir, resolution), pair_candidates(spark, data_dir))
+def premium_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/premium_index", PREMIUM_INDEX_KEY, extra_partitions=("resolution",),
+                      period="month")
+
+
+def premium_index(spark: SparkSession, data_dir: str, resolution: str = "1H", root: str | None = None) -> DataFrame:
+    """Premium index of every valid pair at ``resolution``, upserted into the premium table under ``root``."""
+    rows = pm.premium_index(bar_resample(spark, data_dir, resolution), pair_candidates(spark, data_dir)).checkpoint()
+    premium_table(spark, root or new_run_dir(spark, "premium")).upsert(rows)
+    return rows
 
 
 HOURLY_PREMIUM_SQL = _premium_sql(f"{CURRENT_BARS_CTE}, {resample_cte('bars', 'current_bars', '1H')}", "bars")

@@ -27,9 +27,14 @@ FFD_COLUMNS = ["instrument", "resolution", "fdim", "epoch", *MEASURES]
 
 
 def frac_diff_bars(spark: SparkSession, data_dir: str, resolution: str = "1H", d: float = DEFAULT_FDIM,
-                   thresh: float = DEFAULT_THRESH) -> DataFrame:
-    """Fractional differences of the six measures on each instrument's dense, forward-filled grid."""
-    return frac_diff(dense_bar_calendar(spark, data_dir, resolution), d, thresh)
+                   thresh: float = DEFAULT_THRESH, root: str | None = None) -> DataFrame:
+    """Fractional differences of the six measures on each instrument's dense, forward-filled grid.
+
+    The rows are upserted into the differenced table under ``root`` and returned.
+    """
+    rows = frac_diff(dense_bar_calendar(spark, data_dir, resolution), d, thresh).checkpoint()
+    feature_tables(spark, root or new_run_dir(spark, "differenced"))["ffd"].upsert(rows)
+    return rows
 
 
 def frac_diff_sql(resolution: str = "1H", d: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH,
@@ -176,7 +181,7 @@ def instrument_feature_refresh(spark: SparkSession, data_dir: str, resolution: s
     written to a report and give no rows.  Running twice leaves the three
     tables unchanged, because every write is an upsert of the same rows.
     """
-    root = root or new_run_dir(spark, "features")
+    root = root or new_run_dir(spark, "series")
     current = load_current_bars(spark, data_dir)
     bars_missing(spark, data_dir, current).write.mode("overwrite").parquet(f"{root}/instruments_without_bars")
     ffd = refresh_features(rs.resample(current, resolution), resolution, feature_tables(spark, root), d, thresh,

@@ -45,7 +45,7 @@ b AS (
   FROM {rows}
 ),
 s AS (
-  SELECT b.*, v.vpin_id AS vpin, v.threshold, floor(c / v.threshold::DECIMAL(38,12)) AS bk,
+  SELECT b.*, v.vpin_id AS vpin, v.threshold, (c * 1000000000000)::HUGEINT // (v.threshold::DECIMAL(38,12) * 1000000000000)::HUGEINT AS bk,
          {buy} AS buy, {sell} AS sell
   FROM b, vpin_setting v
 ),
@@ -94,16 +94,15 @@ VOLUME_BAR_SETTING_SCAN_SQL = f"SELECT * FROM ({VOLUME_BARS_SQL}) WHERE instrume
 def volume_bar_modes(spark: SparkSession, data_dir: str, max_imfs: int = VOLUME_BAR_MODES) -> DataFrame:
     """Nine modes of each volume-bar close series with amplitude and phase, plus the bar's prices.
 
+    Bars without a close have no modes and do not disturb those of other bars.
     The quote columns ``ask``, ``bid`` and ``last`` have no source in the bar
     data and are NULL.
     """
     bars = load_volume_bars(spark, data_dir).checkpoint()
-    wide = modes.decompose(bars, keys=("instrument", "vpin"), value="close", max_imfs=max_imfs, with_spectrum=True)
-    n = int(max_imfs)
-    cols = ([F.col(f"imf_{i}").alias(f"imf_imf_{i}") for i in range(n)]
-            + [F.col(f"ia_{i}").alias(f"imf_ia_{i}") for i in range(n)]
-            + [F.col(f"ip_{i}").alias(f"imf_ip_{i}") for i in range(n)])
-    joined = bars.join(wide, ["instrument", "vpin", "epoch"])
+    wide = modes.decompose(bars.where("close IS NOT NULL"), keys=("instrument", "vpin"), value="close", max_imfs=max_imfs, with_spectrum=True)
     none = F.lit(None).cast("double")
+    cols = [(F.col(f"{kind}_{i}") if f"{kind}_{i}" in wide.columns else none).alias(f"imf_{kind}_{i}")
+            for kind in ("imf", "ia", "ip") for i in range(VOLUME_BAR_MODES)]
+    joined = bars.join(wide, ["instrument", "vpin", "epoch"], "left")
     return joined.select("instrument", "vpin", "epoch", "volume", "trades", *cols, "open", "high", "low", "close",
                          none.alias("ask"), none.alias("bid"), none.alias("last"))

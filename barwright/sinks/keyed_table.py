@@ -18,12 +18,11 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwright.session import new_run_dir, remove_own_folder
 
 PERIODS = {"day": "bar_day", "month": "bar_month"}
-# Largest number of partitions one batch may touch (the list is kept on the driver).
-MAX_TOUCHED_PARTITIONS = 100_000
 
 
 def _period_col(period: str, time_col: str):
@@ -60,11 +59,22 @@ class KeyedTable:
         self.time_col = time_col
         self.period = period
         self.part_col = PERIODS[period]
+        self.labels = extra_partitions
         self.partitions = [*extra_partitions, self.part_col]
 
     # -- reading ---------------------------------------------------------
+    def _all(self) -> DataFrame:
+        """The stored rows with their partition columns.
+
+        Partition labels are text.  Left to itself, Spark would take the label
+        ``1D`` for the number 1.0.
+        """
+        found = self.spark.read.parquet(self.path).schema
+        fields = [T.StructField(f.name, T.StringType()) if f.name in self.labels else f for f in found.fields]
+        return self.spark.read.schema(T.StructType(fields)).parquet(self.path)
+
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(self.part_col)
+        return self._all().drop(self.part_col)
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -76,7 +86,7 @@ class KeyedTable:
     def _with_part(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.part_col, _period_col(self.period, self.time_col))
 
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+    def _write(self, df: DataFrame, path: str, mode: str, replaced: str = "dynamic") -> None:
         # REBALANCE hashes rows by table partition; adaptive execution then splits
         # a skewed (hot) partition over several tasks and merges small ones, so
         # files stay near the advisory size without a sampling pass.
@@ -85,7 +95,7 @@ class KeyedTable:
             df.hint("rebalance", *self.partitions)
             .sortWithinPartitions(*order)
             .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", replaced)
             .option("maxRecordsPerFile", 5_000_000)
             .partitionBy(*self.partitions)
             .parquet(path)
@@ -93,17 +103,15 @@ class KeyedTable:
 
     def create(self, df: DataFrame) -> "KeyedTable":
         """Write ``df`` as the whole table, replacing anything at the path."""
-        self._write(self._with_part(df), self.path, "overwrite")
+        self._write(self._with_part(df), self.path, "overwrite", replaced="static")
         return self
 
     def _touched(self, rows: DataFrame) -> list:
-        parts = rows.select(*self.partitions).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-        if len(parts) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError("batch touches too many partitions; split it by time")
-        return parts
+        """The partitions that ``rows`` fall into: one row per label and period, so few even for a long history."""
+        return rows.select(*self.partitions).distinct().collect()
 
     def _stored_in(self, parts: list) -> DataFrame:
-        stored = self.spark.read.parquet(self.path)
+        stored = self._all()
         if not parts:
             return stored.limit(0)
         cond = None
@@ -138,12 +146,15 @@ class KeyedTable:
     def upsert(self, incoming: DataFrame) -> None:
         """Incoming rows replace every non-key column of stored rows with the same key.
 
-        A table that does not exist yet is created from ``incoming``.
+        A table that does not exist yet is created from ``incoming``.  A batch
+        that holds a key twice is refused, since either row could win.
         """
-        if not self.exists():
-            self.create(incoming)
-            return
         with held(self._with_part(incoming)) as inc:
+            if not inc.groupBy(*self.key).count().where("count > 1").isEmpty():
+                raise ValueError(f"the batch holds a key more than once: {', '.join(self.key)}")
+            if not self.exists():
+                self.create(inc)
+                return
             parts = self._touched(inc)
             stored = self._stored_in(parts)
             merged = stored.join(inc.select(*self.key), self.key, "left_anti").unionByName(inc)

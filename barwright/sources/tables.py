@@ -24,14 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw table ``name`` as a file stream.
 
-    The folder is watched for Parquet files named ``name.parquet`` or
-    ``name*.parquet``; every new file becomes part of a later micro-batch.
+    The folder is watched for ``name.parquet`` or ``name*.parquet``, be it a
+    file or a folder of part files; every new file becomes part of a later
+    micro-batch.
     """
     ensure_checkpoint_dir(spark)
-    reader = (
-        spark.readStream.schema(RAW_TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(RAW_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

@@ -1,4 +1,4 @@
-"""Stream the bar change feed into the stored bars and keep features of touched instruments current.
+"""Stream the bar change feed into the stored bars and keep series of touched instruments current.
 
 The stored bar table carries, for rows that came from the feed, the record's
 ``(received_at, msg_id, seq)``.  An incoming record replaces a stored row only
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barwright.operators import modes
 from barwright.operators import resample as rs
 from barwright.operators.fracdiff import DEFAULT_FDIM, DEFAULT_THRESH, frac_diff
-from barwright.plans.features import feature_tables
+from barwright.plans.series import feature_tables
 from barwright.schemas import EMD, MEASURES, OHLCVT_KEY
 from barwright.sinks.keyed_table import KeyedTable
 from barwright.sources import feed as fd
@@ -50,14 +50,14 @@ class FeedRefresh:
     """``foreachBatch`` handler applying feed messages to a stored bar table."""
 
     def __init__(self, spark: SparkSession, bars: KeyedTable, root: str, resolution: str = "1H",
-                 d: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH, features: bool = True):
+                 d: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH, series: bool = True):
         self.spark = spark
         self.bars = bars
         self.root = root
         self.resolution = resolution
         self.d = d
         self.thresh = thresh
-        self.features = features
+        self.series = series
         self.tables = feature_tables(spark, root)
         self.touched_path = f"{root}/touched_instruments"
         self.quarantine_path = f"{root}/quarantine"
@@ -80,7 +80,7 @@ class FeedRefresh:
         touched = incoming.select("instrument").distinct().checkpoint()
         touched.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.touched_path}/batch_id={batch_id}")
-        if self.features:
+        if self.series:
             self.refresh_features(touched)
 
     def refresh_features(self, instruments: DataFrame) -> None:

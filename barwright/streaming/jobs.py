@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwright.operators import commands as cm
 from barwright.operators import ticks as tk
 from barwright.plans.bars import load_current_bars
-from barwright.plans.features import FFD_COLUMNS, frac_diff_sql
+from barwright.plans.series import FFD_COLUMNS, frac_diff_sql
 from barwright.plans.keyed import FEED_CTE
 from barwright.schemas import FFD, MEASURES, OHLCVT, OHLCVT_KEY
 from barwright.session import new_run_dir
@@ -23,12 +23,12 @@ BAR_COLUMNS = ["instrument", "epoch", *MEASURES]
 
 
 def feed_refresh_stream(spark: SparkSession, stream: DataFrame, base_bars: DataFrame, root: str,
-                        features: bool = True) -> FeedRefresh:
+                        series: bool = True) -> FeedRefresh:
     """Apply a stream of feed messages to a new stored bar table under ``root``."""
     bars = KeyedTable(spark, f"{root}/minute_bars", OHLCVT_KEY)
     if not bars.exists():
         base_table(spark, bars.path, base_bars)
-    handler = FeedRefresh(spark, bars, root, features=features)
+    handler = FeedRefresh(spark, bars, root, series=series)
     run_until_caught_up(stream, handler, f"{root}/checkpoint")
     return handler
 
@@ -43,7 +43,7 @@ def bar_feed_rolling_refresh(spark: SparkSession, data_dir: str, root: str | Non
 
 def rolling_feature_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Differenced rows of every instrument the streamed feed touched, as kept current by the stream."""
-    root = root or new_run_dir(spark, "feed-features")
+    root = root or new_run_dir(spark, "feed-series")
     handler = feed_refresh_stream(spark, stream_table(spark, data_dir, "feed_messages"),
                                   load_current_bars(spark, data_dir), root)
     if not handler.tables["ffd"].exists():

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barwright.plans import bars, features, markets, scans, volume
+from barwright.plans import bars, series, markets, scans, volume
 from tests.conftest import data_dir
 
 
@@ -27,7 +27,7 @@ def test_latest_bars_limit_before_shuffle(spark):
 
 @pytest.mark.parametrize("job", [
     bars.load_current_bars,
-    bars.bar_resample, bars.dense_bar_calendar, features.frac_diff_bars, markets.premium_index,
+    bars.bar_resample, bars.dense_bar_calendar, series.frac_diff_bars, markets.premium_index,
     markets.tick_minute_bars, volume.load_volume_bars, scans.trailing_bar_scan,
 ], ids=lambda f: f.__name__)
 def test_no_single_partition_exchange(spark, job):

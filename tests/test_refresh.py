@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators import resample as rs
 from barwright.operators.fracdiff import frac_diff
-from barwright.plans import features, markets, refresh
+from barwright.plans import series, markets, refresh
 from barwright.plans.bars import load_current_bars
 from barwright.sources import requests as rq
 from barwright.sources.tables import read_table
@@ -21,10 +21,10 @@ def test_universe_default_refresh(spark, name):
 
 def test_instrument_feature_refresh_is_idempotent(spark, scratch):
     d = data_dir("sf0.001")
-    first = features.instrument_feature_refresh(spark, d, root=scratch)
-    tables = features.feature_tables(spark, scratch)
+    first = series.instrument_feature_refresh(spark, d, root=scratch)
+    tables = series.feature_tables(spark, scratch)
     before = {k: t.read().toPandas() for k, t in tables.items()}
-    features.instrument_feature_refresh(spark, d, root=scratch)
+    series.instrument_feature_refresh(spark, d, root=scratch)
     for k, t in tables.items():
         after = t.read().toPandas()
         key = t.key

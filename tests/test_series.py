@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators import fracdiff, modes
-from barwright.plans import features
+from barwright.plans import series
 from tests.conftest import data_dir
 from tests.oracle import compare_query
 
@@ -50,19 +50,19 @@ def test_chunked_equals_single_chunk(spark):
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_frac_diff_bars(spark, name):
-    compare_query(features.frac_diff_bars(spark, data_dir(name)), data_dir(name), features.HOURLY_FRAC_DIFF_SQL,
+    compare_query(series.frac_diff_bars(spark, data_dir(name)), data_dir(name), series.HOURLY_FRAC_DIFF_SQL,
                   FFD_KEY, rtol=1e-9, atol=1e-6)
 
 
 @pytest.mark.parametrize("name", ["sf0.001"])
 def test_order_grid(spark, name):
-    compare_query(features.frac_diff_order_grid(spark, data_dir(name)), data_dir(name),
-                  features.HOURLY_ORDER_GRID_SQL, FFD_KEY, rtol=1e-9, atol=1e-6)
+    compare_query(series.frac_diff_order_grid(spark, data_dir(name)), data_dir(name),
+                  series.HOURLY_ORDER_GRID_SQL, FFD_KEY, rtol=1e-9, atol=1e-6)
 
 
 @pytest.mark.parametrize("name", ["sf0.001"])
 def test_sample_rate(spark, name):
-    compare_query(features.sample_rate_job(spark, data_dir(name)), data_dir(name), features.SAMPLE_RATE_SQL,
+    compare_query(series.sample_rate_job(spark, data_dir(name)), data_dir(name), series.SAMPLE_RATE_SQL,
                   ["instrument", "resolution", "fdim"])
 
 
@@ -71,12 +71,12 @@ def test_sample_rate_whole_day(spark):
     df = spark.createDataFrame(rows, "instrument long, resolution string, i int").select(
         "instrument", "resolution", F.lit(0.3).cast("decimal(9,6)").alias("fdim"),
         F.timestamp_add("MINUTE", F.col("i"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).alias("epoch"))
-    r = features.sample_rate(df).first()
+    r = series.sample_rate(df).first()
     assert r["span_seconds"] == 86400 and abs(r["sample_rate_hz"] - 1441 / 86400) < 1e-15
 
 
 def test_modes_sum_to_close(spark):
-    ffd = features.frac_diff_bars(spark, data_dir("sf0.001"))
+    ffd = series.frac_diff_bars(spark, data_dir("sf0.001"))
     wide = modes.decompose(ffd).toPandas()
     close = ffd.toPandas().merge(wide, on=FFD_KEY)
     imfs = close[[f"imf_{i}" for i in range(16)]]

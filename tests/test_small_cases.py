@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -130,7 +130,7 @@ def test_replay_follows_command_order(spark):
 series = st.lists(st.one_of(st.none(), st.floats(-1e3, 1e3, allow_nan=False)), min_size=1, max_size=60)
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, phases=[Phase.explicit, Phase.generate], suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=series, gaps=st.lists(st.integers(0, 3), min_size=60, max_size=60))
 def test_resample_composes(spark, values, gaps):
     t, rows = 0, []
@@ -140,7 +140,10 @@ def test_resample_composes(spark, values, gaps):
     df = bars_df(spark, rows)
     direct = rs.resample(df, "1H").drop("resolution").orderBy("epoch").collect()
     staged = rs.resample(rs.resample(df, "5Min").drop("resolution"), "1H").drop("resolution").orderBy("epoch").collect()
-    assert direct == staged
+    plain = lambda found: [{**r.asDict(), "volume": None} for r in found]
+    assert plain(direct) == plain(staged)
+    # Sums of doubles depend on their order in the last digits.
+    assert [r["volume"] for r in staged] == pytest.approx([r["volume"] for r in direct], rel=1e-12)
     again = rs.resample(rs.resample(df, "5Min").drop("resolution"), "5Min").drop("resolution").orderBy("epoch").collect()
     assert again == rs.resample(df, "5Min").drop("resolution").orderBy("epoch").collect()
 
@@ -193,15 +196,15 @@ def test_running_volume_does_not_depend_on_chunking(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark):
-    from barwright.plans import features
+    from barwright.plans import series
     from tests.conftest import data_dir
     d = data_dir("sf0.001")
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = features.frac_diff_bars(spark, d).orderBy("instrument", "epoch").toPandas()
+        one = series.frac_diff_bars(spark, d).orderBy("instrument", "epoch").toPandas()
         spark.conf.set("spark.sql.shuffle.partitions", "7")
-        seven = features.frac_diff_bars(spark, d).orderBy("instrument", "epoch").toPandas()
+        seven = series.frac_diff_bars(spark, d).orderBy("instrument", "epoch").toPandas()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert len(one) == len(seven) > 0

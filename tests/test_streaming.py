@@ -52,10 +52,10 @@ def test_feed_stream_with_restart_matches_batch_upsert(spark, scratch):
     root = os.path.join(scratch, "state")
     base = load_current_bars(spark, data_dir("sf0.001"))
     s1 = stream_table(spark, live, "feed_messages", max_files_per_trigger=1)
-    jobs.feed_refresh_stream(spark, s1, base, root, features=False)
+    jobs.feed_refresh_stream(spark, s1, base, root, series=False)
     release(6)
     s2 = stream_table(spark, live, "feed_messages", max_files_per_trigger=1)
-    handler = jobs.feed_refresh_stream(spark, s2, base, root, features=False)
+    handler = jobs.feed_refresh_stream(spark, s2, base, root, series=False)
     got = handler.bars.read().select(*jobs.BAR_COLUMNS).toPandas()
     assert_same(got, duck(data_dir("sf0.001"), keyed.UPSERT_SQL), BAR_KEY)
 
