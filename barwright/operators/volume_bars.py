@@ -3,8 +3,9 @@
 Every input row (a one-minute bar or a trade) stays whole.  ``c`` is the
 cumulative volume of the series before a row; the row's bucket for a
 setting is ``floor(c / threshold)``.  A bucket is labelled by its last row's
-epoch; the last bucket of a series is withheld unless its volume reaches the
-threshold, since an insert-only store would otherwise freeze a partial bar.
+epoch; the last bucket ``b`` of a series is withheld unless the volume of the
+series has reached ``(b + 1) * threshold``, since an insert-only store would
+otherwise freeze a partial bar.
 
 Scale: the running sum is computed per day for bars and per hour for trades (a window over one series-day or hour)
 plus an offset from a window over those totals, so a hot instrument is
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.schemas import VOLUME_BARS
+
 EXACT = "decimal(38,12)"
 
 
@@ -66,7 +69,10 @@ def settings_array(settings: DataFrame) -> Column:
 
 
 def bucket(rows: DataFrame, settings: DataFrame, keys: tuple[str, ...] = ("instrument",)) -> DataFrame:
-    """Aggregate rows carrying ``_c`` and ``buy_volume``/``sell_volume`` into volume bars per setting."""
+    """Aggregate rows carrying ``_c`` and ``buy_volume``/``sell_volume`` into volume bars per setting.
+
+    ``number`` is the bar's bucket: it rises in the order in which bars close.
+    """
     keys = list(keys)
     s = rows.withColumn("_s", F.explode(settings_array(settings))).select("*", "_s.vpin", "_s.threshold").drop("_s")
     # Integral division: a decimal quotient is rounded and could reach the next bucket.
@@ -78,7 +84,9 @@ def bucket(rows: DataFrame, settings: DataFrame, keys: tuple[str, ...] = ("instr
         F.min("low").alias("low"),
         F.max_by("close", F.col("_ord")).alias("close"),
         F.sum(F.coalesce(F.col("volume"), F.lit(0.0))).alias("volume"),
-        F.sum(F.coalesce(F.col("_v"), F.lit(0).cast(EXACT))).alias("_exact"),
+        # One digit less on either side keeps the sum at twelve exact places.
+        (F.min("_c").cast("decimal(37,12)")
+         + F.sum(F.coalesce(F.col("_v"), F.lit(0).cast(EXACT))).cast("decimal(37,12)")).alias("_reached"),
         F.sum("buy_volume").alias("buy_volume"),
         F.sum("sell_volume").alias("sell_volume"),
         F.sum(F.col("trades").cast("double")).alias("trades"),
@@ -86,9 +94,8 @@ def bucket(rows: DataFrame, settings: DataFrame, keys: tuple[str, ...] = ("instr
     )
     last = g.groupBy(*keys, "vpin").agg(F.max("_b").alias("_last"))
     g = g.join(last, [*keys, "vpin"]).where(
-        (F.col("_b") < F.col("_last")) | (F.col("_exact") >= F.col("threshold").cast(EXACT)))
-    return g.select(*keys, "vpin", "epoch", "open", "high", "low", "close", "volume", "buy_volume",
-                    "sell_volume", "trades")
+        (F.col("_b") < F.col("_last")) | (F.expr(f"_reached div CAST(threshold AS {EXACT})") > F.col("_b")))
+    return g.withColumnRenamed("_b", "number")
 
 
 def bar_volume_bars(bars: DataFrame, settings: DataFrame) -> DataFrame:
@@ -98,11 +105,14 @@ def bar_volume_bars(bars: DataFrame, settings: DataFrame) -> DataFrame:
     buy = tick_rule_buy(F.col("close"), F.col("prev_close"), vol)
     r = r.withColumn("buy_volume", buy).withColumn("sell_volume", vol - buy).withColumn(
         "_ord", F.col("epoch")).withColumn("_v", F.coalesce(F.col("volume"), F.lit(0.0)).cast(EXACT))
-    return bucket(r, settings)
+    return bucket(r, settings).select(*VOLUME_BARS.fieldNames())
 
 
 def trade_volume_bars(trades: DataFrame, settings: DataFrame) -> DataFrame:
-    """Volume bars from trades ordered by time then trade id; buy and sell from the aggressor side."""
+    """Volume bars from trades ordered by time then trade id; buy and sell from the aggressor side.
+
+    Has the columns of volume bars and ``number``, which rises as bars close.
+    """
     from barwright.operators.ticks import trade_order
 
     t = trades.select(
@@ -115,4 +125,32 @@ def trade_volume_bars(trades: DataFrame, settings: DataFrame) -> DataFrame:
     r = r.withColumn("buy_volume", F.when(F.col("side") == "buy", F.col("volume")).otherwise(F.lit(0.0))).withColumn(
         "sell_volume", F.when(F.col("side") == "sell", F.col("volume")).otherwise(F.lit(0.0))).withColumn(
         "_v", F.col("volume").cast(EXACT))
-    return bucket(r, settings)
+    return bucket(r, settings).select(*VOLUME_BARS.fieldNames(), "number")
+
+
+def imbalance_share(bars: DataFrame, n: int = 50, chunk_bars: int = 65536) -> DataFrame:
+    """How one-sided trading was over each volume bar and the ``n - 1`` bars before it.
+
+    ``toxicity`` is the volume left unbalanced between buyers and sellers over
+    the volume of the same bars, NULL for the first ``n - 1`` bars of a series.
+
+    ``bars`` has ``number`` in the order in which bars close.  Bars are counted
+    through by chunks of numbers, then averaged in blocks that also hold the
+    ``n - 1`` bars before them, so no task holds a whole series.
+    """
+    series = ["instrument", "vpin"]
+    rows = bars.select(*series, "epoch", "volume", "number", F.abs(F.col("buy_volume") - F.col("sell_volume")).alias("imbalance"))
+    rows = rows.withColumn("_chunk", F.floor(F.col("number") / chunk_bars))
+    before = Window.partitionBy(*series).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*series, "_chunk").agg(F.count("*").alias("_n")).select(
+        *series, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*series, "_chunk").orderBy("number")
+    rows = rows.join(offsets, [*series, "_chunk"]).withColumn("_at", F.col("_before") + F.row_number().over(within) - 1)
+    size = max(chunk_bars, n)
+    own = F.floor(F.col("_at") / size)
+    blocks = F.when(F.col("_at") % size > size - n, F.array(own, own + 1)).otherwise(F.array(own))
+    latest = Window.partitionBy(*series, "_block").orderBy("_at").rowsBetween(1 - n, 0)
+    share = F.try_divide(F.sum("imbalance").over(latest), F.sum("volume").over(latest))
+    return (rows.withColumn("_block", F.explode(blocks))
+            .withColumn("toxicity", F.when(F.col("_at") >= n - 1, F.least(share, F.lit(1.0))))
+            .where(F.col("_block") == own).select(*series, "epoch", "volume", "imbalance", "toxicity"))

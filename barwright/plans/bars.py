@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions.resolution import LABELS
 from barwright.operators import resample as rs
+from barwright.operators.closures import classify_gap_runs
 from barwright.plans.sql_parts import CURRENT_BARS_CTE, dense_cte, resample_cte
 from barwright.schemas import BARS_KEY, MINUTE_BARS, OHLCVT_KEY
 from barwright.session import new_run_dir
@@ -112,3 +113,36 @@ nexts AS (
 SELECT instrument, '1H' AS resolution, epoch + INTERVAL 1 HOUR AS gap_start, nxt - INTERVAL 1 HOUR AS gap_end,
        ((epoch_us(nxt) - epoch_us(epoch)) // 3600000000 - 1)::BIGINT AS buckets
 FROM nexts WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(epoch) > 3600000000"""
+
+
+def bar_gap_runs_classified(spark: SparkSession, data_dir: str, resolution: str = "15Min") -> DataFrame:
+    """Runs of empty buckets classed as weekend, daily break or outage by the venue's trading calendar."""
+    runs = rs.gap_runs(bar_resample(spark, data_dir, resolution), resolution)
+    return classify_gap_runs(runs, read_table(spark, data_dir, "instrument"), read_table(spark, data_dir, "venue_session"), resolution)
+
+
+CLASSIFIED_GAP_RUNS_SQL = f"""WITH {CURRENT_BARS_CTE}, {resample_cte('bars', 'current_bars', '15Min')},
+nexts AS (
+  SELECT instrument, epoch, lead(epoch) OVER (PARTITION BY instrument ORDER BY epoch) AS nxt FROM bars
+),
+runs AS (
+  SELECT instrument, epoch + INTERVAL 15 MINUTE AS gap_start, nxt - INTERVAL 15 MINUTE AS gap_end
+  FROM nexts WHERE nxt > epoch + INTERVAL 15 MINUTE
+),
+buckets AS (
+  SELECT r.instrument, r.gap_start, r.gap_end, unnest(generate_series(gap_start, gap_end, INTERVAL 15 MINUTE)) AS b FROM runs r
+),
+marked AS (
+  SELECT b.*, i.venue_id IN (SELECT venue_id FROM venue_session) AS known,
+         EXISTS (SELECT 1 FROM venue_session s WHERE s.venue_id = i.venue_id AND s.weekday = isodow(b)
+                 AND s.open_minute < hour(b) * 60 + minute(b) + 15 AND s.close_minute > hour(b) * 60 + minute(b)
+                 AND s.close_minute > s.open_minute) AS is_open,
+         NOT EXISTS (SELECT 1 FROM venue_session s WHERE s.venue_id = i.venue_id AND s.weekday = isodow(b)
+                     AND s.close_minute > s.open_minute) AS closed_day
+  FROM buckets b LEFT JOIN instrument i ON i.instrument_id = b.instrument
+)
+SELECT instrument, '15Min' AS resolution, gap_start, gap_end, count(*) AS buckets,
+       CASE WHEN any_value(known) THEN count(*) FILTER (is_open) END AS open_buckets,
+       CASE WHEN any_value(known) THEN CASE WHEN bool_or(is_open) THEN 'outage' WHEN bool_or(closed_day) THEN 'weekend'
+                                            ELSE 'daily_break' END END AS class
+FROM marked GROUP BY instrument, gap_start, gap_end"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators import commands as cm
+from barwright.operators import history
 from barwright.plans.bars import load_current_bars
 from barwright.plans.sql_parts import CURRENT_BARS_CTE
 from barwright.schemas import MEASURES, OHLCVT_KEY
@@ -181,6 +182,22 @@ SELECT d.cmd_id, s.instrument, s.epoch, s.open, s.high, s.low, s.close, s.volume
 FROM d JOIN current_bars s USING (instrument, epoch)"""
 
 
+def bar_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version each bar has had, from deliveries, feed corrections and edit commands in time order.
+
+    Unreadable feed messages and skipped commands are written below ``root`` with a reason.
+    """
+    root = root or new_run_dir(spark, "history")
+    records, quarantine = load_records(spark, data_dir)
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    writes = history.all_writes(read_table(spark, data_dir, "minute_bars"), records, load_commands(spark, data_dir))
+    effects = history.replayed(writes).checkpoint()
+    skipped = effects.where((F.col("origin") == "command") & ~F.col("effect").isin("version", "delete", "same"))
+    skipped.select(F.col("first_id").alias("cmd_id"), *OHLCVT_KEY, F.col("effect").alias("reason")).write.mode("overwrite").parquet(
+        f"{root}/skipped_commands")
+    return history.versions(effects)
+
+
 def bar_command_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All commands applied in command order; skipped commands are recorded with a reason."""
     root = root or new_run_dir(spark, "replay")

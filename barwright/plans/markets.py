@@ -8,7 +8,7 @@ from barwright.functions.resolution import LABELS
 from barwright.operators import premium as pm
 from barwright.operators import resample as rs
 from barwright.operators import ticks as tk
-from barwright.plans.bars import all_resolution_bars, bar_resample
+from barwright.plans.bars import all_resolution_bars, bar_resample, load_current_bars
 from barwright.plans.sql_parts import CURRENT_BARS_CTE, CURRENT_TICKS_CTE, bucket_sql, resample_cte
 from barwright.schemas import PREMIUM_INDEX_KEY
 from barwright.session import new_run_dir
@@ -49,6 +49,26 @@ tick_bars AS (
 TICK_MINUTE_BARS_SQL = f"WITH {TICK_BARS_CTE}\nSELECT * FROM tick_bars"
 
 
+def trade_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and day, where stored one-minute bars and bars rebuilt from trades differ."""
+    return tk.reconcile(load_current_bars(spark, data_dir), tick_minute_bars(spark, data_dir))
+
+
+TRADE_BAR_RECONCILIATION_SQL = f"""WITH {CURRENT_BARS_CTE}, {TICK_BARS_CTE},
+sides AS (
+  SELECT coalesce(s.instrument, t.instrument) AS instrument, coalesce(s.epoch, t.epoch) AS epoch,
+         s.epoch IS NOT NULL AS stored, t.epoch IS NOT NULL AS rebuilt, s.volume AS bar_volume, t.volume AS trade_volume,
+         CASE WHEN t.close <> 0 THEN abs(s.close - t.close) / t.close END AS deviation
+  FROM current_bars s FULL JOIN tick_bars t ON s.instrument = t.instrument AND s.epoch = t.epoch
+)
+SELECT instrument, epoch::DATE AS day, count(*) FILTER (stored AND rebuilt) AS matched,
+       count(*) FILTER (NOT rebuilt) AS bars_only, count(*) FILTER (NOT stored) AS trades_only,
+       max(deviation) AS max_deviation, arg_max(epoch, (deviation, -epoch_us(epoch))) FILTER (deviation IS NOT NULL) AS worst_epoch,
+       coalesce(sum(bar_volume) FILTER (stored AND rebuilt), 0) AS bar_volume,
+       coalesce(sum(trade_volume) FILTER (stored AND rebuilt), 0) AS trade_volume
+FROM sides WHERE instrument IN (SELECT instrument FROM tick_bars) GROUP BY ALL"""
+
+
 def tick_volume_split(spark: SparkSession, data_dir: str, resolution: str = "1Min") -> DataFrame:
     """Buyer- and seller-initiated volume per instrument and bar."""
     return tk.volume_split(load_current_ticks(spark, data_dir), resolution)

@@ -178,7 +178,7 @@ dispatched AS (
          reason,
          CASE WHEN reason IS NULL THEN CASE WHEN n = 1 THEN 'single' ELSE 'pair' END END AS kind,
          resolution,
-         CASE WHEN reason IS NULL THEN coalesce(source, 'postgres') ELSE source END AS source,
+         CASE WHEN reason IS NULL THEN coalesce(source, 'market_store') ELSE source END AS source,
          CASE WHEN reason IS NULL THEN coalesce(backoff_ticks, 10080) ELSE backoff_ticks END AS backoff_ticks,
          CASE WHEN reason IS NULL THEN coalesce(fdim, 0.3) ELSE fdim END AS fdim,
          CASE WHEN reason IS NULL THEN coalesce(thresh, 0.0001) ELSE thresh END AS thresh,

@@ -16,6 +16,7 @@ from barwright.functions.resolution import epoch_micros
 from barwright.operators import modes
 from barwright.operators import resample as rs
 from barwright.operators.fracdiff import DEFAULT_FDIM, DEFAULT_THRESH, frac_diff, frac_diff_weights
+from barwright.operators.stationarity import order_search
 from barwright.plans.bars import dense_bar_calendar, load_current_bars
 from barwright.plans.sql_parts import CURRENT_BARS_CTE, dense_cte, resample_cte
 from barwright.schemas import BARS_KEY, EMD, EMD_KEY, FFD_KEY, MAX_MODES, MEASURES, PRICES
@@ -98,6 +99,12 @@ def frac_diff_order_grid(spark: SparkSession, data_dir: str, orders: list[float]
 HOURLY_ORDER_GRID_SQL = frac_diff_sql(thresh=1e-2, orders=ORDER_GRID)
 
 
+def differencing_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which orders make each instrument's hourly close stationary, and how much of the price they keep."""
+    differenced = frac_diff_order_grid(spark, data_dir).checkpoint()
+    return order_search(differenced, dense_bar_calendar(spark, data_dir, "1H"))
+
+
 def sample_rate(ffd: DataFrame) -> DataFrame:
     """Rows per second of each differenced series, over its whole span."""
     g = ffd.groupBy("instrument", "resolution", "fdim").agg(

@@ -10,7 +10,7 @@ from barwright.operators import volume_bars as vb
 from barwright.plans.bars import load_current_bars
 from barwright.plans.markets import load_current_ticks
 from barwright.plans.sql_parts import CURRENT_BARS_CTE, CURRENT_TICKS_CTE
-from barwright.schemas import VOLUME_BARS_KEY
+from barwright.schemas import VOLUME_BARS, VOLUME_BARS_KEY
 from barwright.session import new_run_dir
 from barwright.sinks.keyed_table import KeyedTable
 from barwright.sources.tables import read_table
@@ -52,12 +52,12 @@ s AS (
 g AS (
   SELECT instrument, vpin, bk, max(epoch) AS epoch, first(open ORDER BY {order}) AS open, max(high) AS high,
          min(low) AS low, last(close ORDER BY {order}) AS close, sum(vol) AS volume, sum(buy) AS buy_volume,
-         sum(sell) AS sell_volume, sum(trades)::DOUBLE AS trades, sum(vol::DECIMAL(38,12)) AS exact,
+         sum(sell) AS sell_volume, sum(trades)::DOUBLE AS trades, min(c) + sum(vol::DECIMAL(38,12)) AS reached,
          any_value(threshold) AS th
   FROM s GROUP BY instrument, vpin, bk
 )
 SELECT instrument, vpin::BIGINT AS vpin, epoch, open, high, low, close, volume, buy_volume, sell_volume, trades
-FROM g QUALIFY bk < max(bk) OVER (PARTITION BY instrument, vpin) OR exact >= th::DECIMAL(38,12)"""
+FROM g QUALIFY bk < max(bk) OVER (PARTITION BY instrument, vpin) OR reached >= (bk + 1) * th::DECIMAL(38,12)"""
 
 
 VOLUME_BARS_SQL = _volume_sql(
@@ -69,7 +69,8 @@ VOLUME_BARS_SQL = _volume_sql(
 
 def tick_volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume bars built from trades, with the true aggressor split."""
-    return vb.trade_volume_bars(load_current_ticks(spark, data_dir), read_table(spark, data_dir, "vpin_setting"))
+    bars = vb.trade_volume_bars(load_current_ticks(spark, data_dir), read_table(spark, data_dir, "vpin_setting"))
+    return bars.select(*VOLUME_BARS.fieldNames())
 
 
 TICK_VOLUME_BARS_SQL = _volume_sql(
@@ -82,6 +83,22 @@ trade_rows AS (
 )
 
 
+def order_flow_toxicity(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Share of volume left unbalanced between buyers and sellers over the latest ``n`` volume bars, per bar."""
+    trades = load_current_ticks(spark, data_dir)
+    return vb.imbalance_share(vb.trade_volume_bars(trades, read_table(spark, data_dir, "vpin_setting")).checkpoint(), n)
+
+
+ORDER_FLOW_TOXICITY_SQL = f"""WITH bars AS ({TICK_VOLUME_BARS_SQL}),
+sides AS (
+  SELECT *, abs(buy_volume - sell_volume) AS imbalance, row_number() OVER w AS nth FROM bars
+  WINDOW w AS (PARTITION BY instrument, vpin ORDER BY epoch)
+)
+SELECT instrument, vpin, epoch, volume, imbalance,
+       CASE WHEN nth >= 50 THEN sum(imbalance) OVER w / sum(volume) OVER w END AS toxicity
+FROM sides WINDOW w AS (PARTITION BY instrument, vpin ORDER BY epoch ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)"""
+
+
 def volume_bar_setting_scan(spark: SparkSession, data_dir: str, instrument: int = 1, vpin: int = 1) -> DataFrame:
     """All volume bars of one instrument and one setting, oldest first."""
     bars = load_volume_bars(spark, data_dir)

@@ -21,6 +21,7 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 # Raw inputs.
 VENUE = _struct(("venue_id", L), ("name", S))
 VPIN_SETTING = _struct(("vpin_id", L), ("threshold", D))
+VENUE_SESSION = _struct(("session_id", L), ("venue_id", L), ("weekday", L), ("open_minute", L), ("close_minute", L))
 INSTRUMENT = _struct(("instrument_id", L), ("name", S), ("venue_id", L))
 MINUTE_BARS = _struct(
     ("instrument", L), ("epoch", TS), ("open", D), ("high", D), ("low", D),
@@ -40,6 +41,7 @@ RUN_REQUESTS = _struct(("request_id", L), ("received_at", TS), ("body", S))
 RAW_TABLES: dict[str, T.StructType] = {
     "venue": VENUE,
     "vpin_setting": VPIN_SETTING,
+    "venue_session": VENUE_SESSION,
     "instrument": INSTRUMENT,
     "minute_bars": MINUTE_BARS,
     "ticks": TICKS,

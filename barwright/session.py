@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder, and joins on a few heavy keys."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -76,14 +73,15 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
+def join_spread(rows: DataFrame, few: DataFrame, on: list[str], by: str, parts: int = 64) -> DataFrame:
+    """Join ``rows`` to a table with few rows per key, where one key may hold much of ``rows``.
 
-    The count runs on the (small) dimension itself; larger inputs fall back
-    to an ordinary shuffle join chosen by the optimizer.
+    The rows of a key are spread over ``parts`` tasks by the column ``by``, and
+    ``few`` is repeated for each part.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
+    repeated = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return spread.join(repeated, [*on, "_part"]).drop("_part")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

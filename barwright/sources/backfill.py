@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.timefmt import wall_clock
-from barwright.session import broadcast_if_small
+from barwright.session import join_spread
 
 MEASURE_FIELDS = ["open", "high", "low", "close", "volume"]
 FIELDS = ["instrument", "epoch", *MEASURE_FIELDS, "number"]
@@ -40,10 +40,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
     Adds ``reason``: NULL for a structurally sound data line, otherwise why it
     is quarantined (``empty``, ``comment``, ``header``, ``field_count``).
     """
-    # One file may hold a large share of all lines; joining its header by
-    # broadcast keeps that file's lines spread over the scan's tasks.
-    h = broadcast_if_small(headers(lines))
-    body = lines.where(F.col("line_no") > 1).join(h, "file_name")
+    # One file may hold a large share of all lines.
+    body = join_spread(lines.where(F.col("line_no") > 1), headers(lines), ["file_name"], "line_no")
     t = F.trim("line")
     fields = F.split(F.col("line"), ",", -1)
     reason = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import os
@@ -23,6 +24,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(s: pd.Series) -> pd.Series:
     if s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], decimal.Decimal):
         return s.astype(float)
+    if s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], datetime.date):
+        s = pd.to_datetime(s)
     if pd.api.types.is_datetime64_any_dtype(s):
         return s.astype("datetime64[us]")
     if pd.api.types.is_bool_dtype(s) or str(s.dtype) == "boolean":
