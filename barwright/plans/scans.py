@@ -143,11 +143,6 @@ UNION ALL
 SELECT 'backfill', instrument, max(epoch), count(*)::BIGINT FROM normalised GROUP BY ALL"""
 
 
-def run_request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed, validated and defaulted run requests, each marked single or pair."""
-    return rq.dispatch(read_table(spark, data_dir, "run_requests"))
-
-
 REQUESTS_CTE = r"""
 req AS (
   SELECT request_id, body, json_valid(body) AS ok FROM run_requests

@@ -77,10 +77,11 @@ class KeyedTable:
         return self._all().drop(self.part_col)
 
     def exists(self) -> bool:
+        """Whether the table has a partition.  One created without rows has none, nor a schema to read."""
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        partitions = jvm.org.apache.hadoop.fs.Path(f"{self.path}/*=*")
+        fs = partitions.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.globStatus(partitions))
 
     # -- writing ---------------------------------------------------------
     def _with_part(self, df: DataFrame) -> DataFrame:

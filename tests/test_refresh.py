@@ -1,10 +1,14 @@
+from datetime import datetime, timedelta
+
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barwright.operators import resample as rs
-from barwright.operators.fracdiff import frac_diff
+from barwright.operators.fracdiff import frac_diff, frac_diff_weights
 from barwright.plans import series, markets, refresh
 from barwright.plans.bars import load_current_bars
+from barwright.schemas import MINUTE_BARS, RUN_REQUESTS
 from barwright.sources import requests as rq
 from barwright.sources.tables import read_table
 from tests.conftest import data_dir
@@ -53,11 +57,55 @@ def test_request_driven_refresh_matches_one_request_at_a_time(spark):
         res = rs.resample(bars, r["resolution"])
         out = frac_diff(rs.dense(res, r["resolution"]), r["fdim"], r["thresh"])
         expected.append(out.withColumn("request_id", F.lit(r["request_id"])).toPandas())
-    import pandas as pd
     want = pd.concat(expected)[got.columns]
     assert_same(got, want, ["request_id", "instrument", "epoch"], atol=1e-6)
 
 
+def test_request_queue_equals_running_one_request_after_another(spark, scratch):
+    d = data_dir("sf0.001")
+    got = refresh.request_queue_run(spark, d, scratch).toPandas()
+    listed = rq.requested_instruments(read_table(spark, d, "run_requests")).orderBy("received_at", "request_id", "pos")
+    cur = load_current_bars(spark, d).drop("ingested_at").checkpoint()
+    final = []
+    for r in listed.collect():
+        bars = cur.where(F.col("instrument") == r["instrument"])
+        if r["source"] == "market_store":
+            bars = _trailing(bars, r)
+        out = frac_diff(rs.dense(rs.resample(bars, r["resolution"]), r["resolution"]), r["fdim"], r["thresh"])
+        final.append(out.withColumn("request_id", F.lit(r["request_id"])).toPandas())
+    want = pd.concat(final).drop_duplicates(FFD_KEY, keep="last")
+    assert_same(got, want[got.columns], FFD_KEY, atol=1e-6)
+
+    tables = {**series.feature_tables(spark, scratch), "premium": markets.premium_table(spark, scratch)}
+    before = {k: t.read().toPandas() for k, t in tables.items()}
+    assert len(before["ffd"]) == len(before["emd"]) == len(got)
+    legs = {r["instrument"] for r in listed.where("kind = 'pair'").join(cur, "instrument", "left_semi").collect()}
+    assert legs <= set(before["bars"]["instrument"])
+    refresh.request_queue_run(spark, d, scratch)
+    for k, t in tables.items():
+        assert_same(t.read().toPandas()[before[k].columns], before[k], t.key, atol=0, rtol=0)
+
+
+def test_requests_with_bad_settings_fail_alone(spark, scratch):
+    # Bars and requests made up for the test: a pair that is no valid one, and a threshold that no weight falls below.
+    at = [datetime(2024, 1, 1) + timedelta(minutes=i) for i in range(60)]
+    rows = [(i, t, 1.0 + k % 3, 5.0, 1.0, 2.0 + k % 5, 1.0, 1, t) for i in (1, 2) for k, t in enumerate(at)]
+    spark.createDataFrame(rows, MINUTE_BARS).write.parquet(f"{scratch}/minute_bars.parquet")
+    body = '{"resolution": "1Min", "inst": [%s], "thresh": %s, "fdim": 0.5, "max_imfs": 2}'
+    one, two = '{"ID": 1, "Name": "X_A"}', '{"ID": 2, "Name": "X_B.P"}'
+    bodies = [body % (one, "0"), body % (one, "0.1"), body % (f"{one}, {two}", "0.1"), "{", body % (one, "0.1")]
+    spark.createDataFrame([(i, at[0], b) for i, b in enumerate(bodies)], RUN_REQUESTS).write.parquet(f"{scratch}/run_requests.parquet")
+    got = refresh.request_driven_refresh(spark, scratch, f"{scratch}/out").groupBy("request_id").count().collect()
+    weights = len(frac_diff_weights(0.5, 0.1))
+    assert {tuple(r) for r in got} == {(1, 61 - weights), (4, 61 - weights)}
+    refused = spark.read.parquet(f"{scratch}/out/refused_requests").collect()
+    assert {tuple(r) for r in refused} == {(0, "endless_weights"), (3, "bad_json")}
+    tables = series.feature_tables(spark, f"{scratch}/out")
+    assert {r["instrument"] for r in tables["ffd"].read().select("instrument").distinct().collect()} == {1, 2}
+    assert tables["emd"].read().where("imf_2 IS NOT NULL").isEmpty()
+    assert not markets.premium_table(spark, f"{scratch}/out").exists()
+
+
 def _trailing(bars, r):
     from barwright.functions.resolution import seconds_of
     from barwright.operators.scans import trailing_buckets

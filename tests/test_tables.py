@@ -1,6 +1,6 @@
 import pytest
 
-from barwright.plans import backfill, keyed, scans
+from barwright.plans import backfill, keyed, refresh, scans
 from tests.conftest import data_dir
 from tests.oracle import compare_query, duck, assert_same
 
@@ -12,7 +12,7 @@ CASES = [
     (scans.trailing_bucket_scan, scans.TRAILING_HOURLY_BUCKETS_SQL, BAR_KEY),
     (scans.venue_listing, scans.VENUE_LISTING_SQL, ["venue_id"]),
     (scans.high_water_marks, scans.high_water_marks_sql(), ["source", "instrument"]),
-    (scans.run_request_dispatch, scans.RUN_REQUEST_DISPATCH_SQL, ["request_id"]),
+    (refresh.run_request_dispatch, scans.RUN_REQUEST_DISPATCH_SQL, ["request_id"]),
     (scans.empty_series_report, scans.EMPTY_SERIES_SQL, ["request_id", "instrument"]),
     (scans.resolution_catalog, scans.RESOLUTION_CATALOG_SQL, ["label"]),
     (backfill.backfill_csv_normalise, backfill.NORMALISED_BACKFILL_SQL, ["file_name", "line_no"]),
