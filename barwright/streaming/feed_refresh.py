@@ -6,9 +6,10 @@ when it is newer than what the row came from, so the final table does not
 depend on how the stream is cut into batches, on replays or on restarts: it is
 the batch upsert of the latest record per key.
 
-After each batch the bars, differences and decompositions of every touched
-instrument are recomputed from its whole stored history and replace that
-instrument's rows in the feature tables.
+Once the stream has caught up, the bars, differences and decompositions of every
+instrument touched since the last refresh are recomputed from its stored history
+and replace that instrument's rows in the feature tables.  A stop in between
+costs nothing: the next run refreshes what was left.
 """
 
 from __future__ import annotations
@@ -50,16 +51,16 @@ class FeedRefresh:
     """``foreachBatch`` handler applying feed messages to a stored bar table."""
 
     def __init__(self, spark: SparkSession, bars: KeyedTable, root: str, resolution: str = "1H",
-                 d: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH, series: bool = True):
+                 d: float = DEFAULT_FDIM, thresh: float = DEFAULT_THRESH):
         self.spark = spark
         self.bars = bars
         self.root = root
         self.resolution = resolution
         self.d = d
         self.thresh = thresh
-        self.series = series
         self.tables = feature_tables(spark, root)
         self.touched_path = f"{root}/touched_instruments"
+        self.refreshed_path = f"{root}/refreshed_batches"
         self.quarantine_path = f"{root}/quarantine"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -80,8 +81,21 @@ class FeedRefresh:
         touched = incoming.select("instrument").distinct().checkpoint()
         touched.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.touched_path}/batch_id={batch_id}")
-        if self.series:
-            self.refresh_features(touched)
+
+    def refresh_touched(self) -> None:
+        """Refresh the instruments of all batches that no earlier refresh has seen."""
+        if not KeyedTable(self.spark, self.touched_path, ["instrument"]).exists():
+            return
+        log = self.spark.read.parquet(self.touched_path)
+        refreshed = KeyedTable(self.spark, self.refreshed_path, ["batch_id"])
+        if refreshed.exists():
+            log = log.join(self.spark.read.parquet(refreshed.path), "batch_id", "left_anti")
+        log = log.checkpoint()
+        if log.isEmpty():
+            return
+        self.refresh_features(log.select("instrument").distinct().checkpoint())
+        last = log.agg(F.max("batch_id")).first()[0]
+        log.select("batch_id").distinct().write.mode("overwrite").parquet(f"{self.refreshed_path}/up_to={last}")
 
     def refresh_features(self, instruments: DataFrame) -> None:
         """Recompute bars, differences and decompositions of ``instruments`` from the stored bars."""

@@ -28,8 +28,10 @@ def feed_refresh_stream(spark: SparkSession, stream: DataFrame, base_bars: DataF
     bars = KeyedTable(spark, f"{root}/minute_bars", OHLCVT_KEY)
     if not bars.exists():
         base_table(spark, bars.path, base_bars)
-    handler = FeedRefresh(spark, bars, root, series=series)
+    handler = FeedRefresh(spark, bars, root)
     run_until_caught_up(stream, handler, f"{root}/checkpoint")
+    if series:
+        handler.refresh_touched()
     return handler
 
 

@@ -107,3 +107,22 @@ def test_sine_amplitude_and_frequency():
     assert np.abs(amp[core] - a).max() <= 0.05 * a
     assert np.abs(f[core] - 1 / (60 * p)).max() <= 0.05 / (60 * p)
     assert ((ip >= 0) & (ip < 2 * np.pi)).all()
+
+
+def test_tone_with_changing_amplitude_is_recovered():
+    t = np.arange(4000.0)
+    loud = 2 + np.sin(2 * np.pi * t / 400)
+    phase, frequency, amplitude = modes.instantaneous(loud * np.sin(2 * np.pi * 0.013 * t), 1.0)
+    inner = slice(200, -200)
+    assert np.abs(frequency[inner] / 0.013 - 1).max() < 0.01
+    assert np.abs(amplitude[inner] / loud[inner] - 1).max() < 0.005
+    assert phase.min() >= 0 and phase.max() < 2 * np.pi
+
+
+def test_first_mode_crosses_zero_most_often():
+    random = np.random.default_rng(3)
+    for series_of in (np.cumsum(random.normal(size=3000)), random.normal(size=500), np.sin(np.arange(900) / 7) + np.arange(900) / 300):
+        parts = modes.sift(series_of)
+        crossings = [(np.signbit(p[1:]) != np.signbit(p[:-1])).sum() for p in parts]
+        assert crossings[0] == max(crossings)
+        assert np.abs(parts.sum(axis=0) - series_of).max() <= 1e-6 * np.abs(series_of).max()

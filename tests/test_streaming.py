@@ -6,6 +6,7 @@ import pytest
 
 from barwright.plans import keyed, markets
 from barwright.plans.bars import load_current_bars
+from barwright.plans.series import FFD_COLUMNS
 from barwright.sources.tables import read_table, stream_table
 from barwright.streaming import jobs
 from tests.conftest import data_dir
@@ -55,9 +56,12 @@ def test_feed_stream_with_restart_matches_batch_upsert(spark, scratch):
     jobs.feed_refresh_stream(spark, s1, base, root, series=False)
     release(6)
     s2 = stream_table(spark, live, "feed_messages", max_files_per_trigger=1)
-    handler = jobs.feed_refresh_stream(spark, s2, base, root, series=False)
+    handler = jobs.feed_refresh_stream(spark, s2, base, root)
     got = handler.bars.read().select(*jobs.BAR_COLUMNS).toPandas()
     assert_same(got, duck(data_dir("sf0.001"), keyed.UPSERT_SQL), BAR_KEY)
+    # The batches of the first run, which refreshed no series, are made up for.
+    differenced = handler.tables["ffd"].read().select(*FFD_COLUMNS).toPandas()
+    assert_same(differenced, duck(data_dir("sf0.001"), jobs.TOUCHED_FEATURES_SQL), ["instrument", "epoch"], atol=1e-6)
 
 
 def test_rolling_features_match_batch_recompute(spark, scratch):
