@@ -40,8 +40,8 @@ BOILERPLATE_LABELS = frozenset("""ad ads advert adverts advertisement advertisin
     notices pager pagination popup promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
 ARTICLE = ("article", "main")
-LEAST_COST = 0.1  # of a tag that is at least as frequent within articles
-UNKNOWN_COST = 2.0
+LEAST_COST = 0.1  # of a tag that is at least as frequent within articles, or that no marked page has
+DOUBT = 0.05  # added to both shares, so that a tag never seen within an article costs 3 words, not a whole passage
 
 
 @dataclass
@@ -86,6 +86,7 @@ def read_page(html: str, everything: bool = False) -> Page:
                 no_content = tag in BOILERPLATE or (tag == "header" and not inside) or not BOILERPLATE_LABELS.isdisjoint(labels)
                 if (no_content and tag not in ARTICLE and (not everything or tag == "head")) or _HIDDEN.search(attributes):
                     skipped.append(tag)
+                    continue
             add(tag, " " if tag == "br" else "")
         elif token["text"] and not skipped:
             add("", unescape(token["text"]))
@@ -107,7 +108,7 @@ def main_text(html: str, costs: dict[str, float]) -> str:
     page = read_page(html)
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, (tag, text) in enumerate(zip(page.tags, page.texts)):
-        total += -costs.get(tag, UNKNOWN_COST) if tag else len(text.split())
+        total += -costs.get(tag, LEAST_COST) if tag else len(text.split())
         if total <= 0:
             total, start = 0.0, i + 1
         elif total >= best and not tag:
@@ -116,7 +117,12 @@ def main_text(html: str, costs: dict[str, float]) -> str:
 
 
 def tag_costs(pages: DataFrame) -> dict[str, float]:
-    """The cost of every tag, from its log-odds to be outside the article, over all pages that mark exactly one."""
+    """The cost of every tag, from its log-odds to be outside the article, over all pages that mark exactly one.
+
+    Pages are read as the search reads them, so that links and lists in menus that
+    are left out anyway say nothing about those in articles.  Only shares count: more
+    pages of the same kind give the same costs.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         within, without = Counter(), Counter()
@@ -126,9 +132,11 @@ def tag_costs(pages: DataFrame) -> dict[str, float]:
                 marks = [m for m in ARTICLE if low.count(f"<{m}") == 1]
                 if not marks:
                     continue
-                tags = read_page(html, everything=True).tags
+                tags = read_page(html).tags
                 mark = marks[0]
-                first = tags.index(mark) if mark in tags else len(tags)
+                if mark not in tags:
+                    continue
+                first = tags.index(mark)
                 last = next((i for i in range(len(tags) - 1, first, -1) if tags[i] == mark), len(tags))
                 within.update(tags[first + 1 : last])
                 without.update(tags[:first] + tags[last + 1 :])
@@ -137,7 +145,8 @@ def tag_costs(pages: DataFrame) -> dict[str, float]:
 
     sums = (pages.select("html").mapInPandas(count, "tag string, within long, without long")
             .groupBy("tag").agg(F.sum("within"), F.sum("without")).collect())  # a row for each tag of HTML at most
-    return {tag: LEAST_COST + 2 * max(0.0, math.log((outside + 0.5) / (inside + 0.5))) for tag, inside, outside in sums}
+    shares = {tag: outside / (inside + outside) for tag, inside, outside in sums}
+    return {tag: LEAST_COST + max(0.0, math.log((share + DOUBT) / (1 - share + DOUBT))) for tag, share in shares.items()}
 
 
 KNOWN = VOID | INLINE | BOILERPLATE | frozenset("""address blockquote caption center dd details div dl dt fieldset figcaption figure h1
