@@ -24,7 +24,8 @@ from barwright.session import ensure_checkpoint_dir
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
-    | <(?P<raw>script|style|textarea|title|noscript|template|iframe|svg)\b(?:[^>"']|"[^"]*"|'[^']*')*+(?:>.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)|\Z)
+    | <svg(?=[\s/])(?:[^>"'/]|/(?!>)|"[^"]*"|'[^']*')*+/>
+    | <(?P<raw>script|style|textarea|title|noscript|template|iframe|svg)(?=[\s/>]|\Z)(?:[^>"']|"[^"]*"|'[^']*')*+(?:>.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)|\Z)
     | <(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)
     | </?[a-z][^>]*(?:>|\Z) | (?P<text>[^<]+|<)""", re.S | re.I | re.X)
 _LABEL = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -40,6 +41,20 @@ BOILERPLATE_LABELS = frozenset("""ad ads advert adverts advertisement advertisin
     notices pager pagination popup promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
 ARTICLE = ("article", "main")
+
+# End tags can be left out.  For each start tag, the open elements that it ends, and those beyond which it ends none.
+_HEAD_CONTENT = frozenset("base link meta".split())
+_SCOPES = frozenset("caption foreignobject object table td th".split())
+_BLOCKS = frozenset("""address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3
+    h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul""".split())
+_CELLS, _ROWS = frozenset("td th".split()), frozenset("caption colgroup tr td th".split())
+_GROUPS = _ROWS | frozenset("tbody tfoot thead".split())
+_ENDS = ({"li": (frozenset(["li"]), _SCOPES | _BLOCKS - {"address", "div", "p", "li"})}
+         | dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), _SCOPES | _BLOCKS - {"address", "div", "p", "dd", "dt"}))
+         | dict.fromkeys(_CELLS, (_CELLS, frozenset(["table", "tr"]))) | {"tr": (_ROWS, frozenset(["table"]))}
+         | dict.fromkeys(("tbody", "tfoot", "thead"), (_GROUPS, frozenset(["table"]))))
+_ALONE = INLINE | {"form"}  # their end tags end no block within them
+_PARAGRAPH = (frozenset("p"), _SCOPES | {"button"})
 LEAST_COST = 0.1  # of a tag that is at least as frequent within articles, or that no marked page has
 DOUBT = 0.05  # added to both shares, so that a tag never seen within an article costs 3 words, not a whole passage
 
@@ -53,44 +68,94 @@ class Page:
     blocks: list[int] = field(default_factory=list)
 
 
+def _outermost(tags: list[str], wanted: frozenset[str], limits: frozenset[str]) -> int:
+    """The place of the outermost of the ``wanted`` elements that are open within the innermost of ``limits``."""
+    found = len(tags)
+    for i in range(len(tags) - 1, -1, -1):
+        if tags[i] in wanted:
+            found = i
+        elif tags[i] in limits:
+            break
+    return found
+
+
+def _innermost(tags: list[str], tag: str) -> int | None:
+    """The place of the open element that the end tag of ``tag`` ends, if there is one."""
+    limits = () if tag in ("form", "table") else ("table",) if tag in _GROUPS else _SCOPES
+    for i in range(len(tags) - 1, -1, -1):
+        if tags[i] == tag:
+            return i
+        if tags[i] in limits:
+            break
+    return None
+
+
 def read_page(html: str, everything: bool = False) -> Page:
     """Take a page apart.  ``everything`` keeps menus, footers and the like."""
     page, block = Page(), 0
-    skipped: list[str] = []  # open elements from the outermost one that is left out
-    inside = 0  # open articles
+    open_tags: list[str] = []
+    begins: list[int | None] = []  # for each open element that is left out, its place in the page
+    counts: Counter[str] = Counter()  # of open elements
+    cuts: list[tuple[int, int]] = []
 
     def add(tag: str, text: str) -> None:
         page.tags.append(tag)
         page.texts.append(text)
         page.blocks.append(block)
 
+    def end(first: int, last: int | None = None) -> None:
+        cuts.extend((begin, len(page.tags)) for begin in begins[first:last] if begin is not None)
+        counts.subtract(open_tags[first:last])
+        del open_tags[first:last], begins[first:last]
+
     for token in _TOKEN.finditer(html):
         tag = (token["tag"] or "").lower()
-        if tag:
-            if skipped:
-                if token["close"]:
-                    if tag in skipped:
-                        del skipped[len(skipped) - 1 - skipped[::-1].index(tag) :]
-                elif tag == skipped[0]:
-                    skipped.append(tag)
-                if not skipped:
-                    block += 1
-                continue
-            if tag not in INLINE:
-                block += 1
-            if tag in ARTICLE:
-                inside = max(0, inside - 1) if token["close"] else inside + 1
-            if not token["close"] and tag not in VOID and tag not in ("html", "body"):
-                attributes = token["attributes"]
-                labels = {w for m in _LABEL.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())} if "=" in attributes else ()
-                no_content = tag in BOILERPLATE or (tag == "header" and not inside) or not BOILERPLATE_LABELS.isdisjoint(labels)
-                if (no_content and tag not in ARTICLE and (not everything or tag == "head")) or _HIDDEN.search(attributes):
-                    skipped.append(tag)
-                    continue
-            add(tag, " " if tag == "br" else "")
-        elif token["text"] and not skipped:
-            add("", unescape(token["text"]))
-    return page
+        if not tag:
+            if token["text"]:
+                if open_tags and open_tags[-1] == "head" and token["text"].strip():
+                    end(len(open_tags) - 1)
+                add("", token["text"])
+            continue
+        if tag not in INLINE:
+            block += 1
+        if token["close"]:
+            place = _innermost(open_tags, tag) if counts[tag] else None
+            if place is not None and (tag not in _ALONE or INLINE.issuperset(open_tags[place + 1 :])):
+                end(place + 1)
+            add(tag, "")
+            if place is not None:
+                end(place, place + 1)
+            continue
+        if open_tags and open_tags[-1] == "head" and tag not in _HEAD_CONTENT:
+            end(len(open_tags) - 1)
+        if tag in _ENDS:
+            end(_outermost(open_tags, *_ENDS[tag]))
+        if tag in _BLOCKS and counts["p"]:
+            end(_outermost(open_tags, *_PARAGRAPH))
+        if tag not in VOID and tag not in ("html", "body"):
+            attributes = token["attributes"]
+            labels = {w for m in _LABEL.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())} if "=" in attributes else ()
+            inside = any(counts[mark] for mark in ARTICLE)
+            no_content = tag in BOILERPLATE or (tag == "header" and not inside) or not BOILERPLATE_LABELS.isdisjoint(labels)
+            left_out = (no_content and tag not in ARTICLE and (not everything or tag == "head")) or _HIDDEN.search(attributes)
+            open_tags.append(tag)
+            begins.append(len(page.tags) if left_out else None)
+            counts[tag] += 1
+        add(tag, " " if tag == "br" else "")
+    end(0)
+    return _without(page, cuts)
+
+
+def _without(page: Page, cuts: list[tuple[int, int]]) -> Page:
+    """The page without the tokens of ``cuts``, which can overlap."""
+    kept, at = Page(), 0
+    for first, last in [*sorted(cuts), (len(page.tags), len(page.tags))]:
+        if first > at:
+            kept.tags += page.tags[at:first]
+            kept.texts += [unescape(text) for text in page.texts[at:first]]
+            kept.blocks += page.blocks[at:first]
+        at = max(at, last)
+    return kept
 
 
 def blocks_of(page: Page, first: int = 0, last: int | None = None) -> str:
