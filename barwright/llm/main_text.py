@@ -28,18 +28,21 @@ _TOKEN = re.compile(
     | <(?P<raw>script|style|textarea|title|noscript|template|iframe|svg)(?=[\s/>]|\Z)(?:[^>"']|"[^"]*"|'[^']*')*+(?:>.*?(?:</(?P=raw)\b[^>]*(?:>|\Z)|\Z)|\Z)
     | <(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)
     | </?[a-z][^>]*(?:>|\Z) | (?P<text>[^<]+|<)""", re.S | re.I | re.X)
-_LABEL = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr""".split())
-# Elements without article text, and words in class, id or role that say the same of any element.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+# Elements without article text, and names in class, id or role that say the same of any element but a heading.
 BOILERPLATE = frozenset("head nav footer aside form button select dialog menu object".split())
 BOILERPLATE_LABELS = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog disqus footer form masthead menu modal nav navbar navigation newsletter notice
     notices pager pagination popup promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split())
+# Words that such names can have besides: a "comment-list" is one, but "has-sidebar" and "related-work" are not.
+NAME_PARTS = frozenset("bar block bottom box button buttons icons item items links list section site top".split())
 ARTICLE = ("article", "main")
 
 # End tags can be left out.  For each start tag, the open elements that it ends, and those beyond which it ends none.
@@ -68,6 +71,20 @@ class Page:
     blocks: list[int] = field(default_factory=list)
 
 
+def _is_boilerplate(name: str) -> bool:
+    parts = set(re.split("[_-]+", name)) - {""}
+    return not BOILERPLATE_LABELS.isdisjoint(parts) and parts <= BOILERPLATE_LABELS | NAME_PARTS
+
+
+def _judge(attributes: str) -> tuple[bool, bool]:
+    """Whether attributes hide their element, and whether they name it as no content."""
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
+    return hidden, any(_is_boilerplate(name) for key in ("class", "id", "role") for name in values.get(key, "").lower().split())
+
+
 def _outermost(tags: list[str], wanted: frozenset[str], limits: frozenset[str]) -> int:
     """The place of the outermost of the ``wanted`` elements that are open within the innermost of ``limits``."""
     found = len(tags)
@@ -91,12 +108,17 @@ def _innermost(tags: list[str], tag: str) -> int | None:
 
 
 def read_page(html: str, everything: bool = False) -> Page:
-    """Take a page apart.  ``everything`` keeps menus, footers and the like."""
+    """Take a page apart.  ``everything`` keeps menus, footers and the like.
+
+    Whatever its name, an element around the page's longest article is kept.
+    """
     page, block = Page(), 0
     open_tags: list[str] = []
-    begins: list[int | None] = []  # for each open element that is left out, its place in the page
+    begins: list[tuple[int, int, str]] = []  # for each open element its place in the page, the characters before it, and why it is left out
     counts: Counter[str] = Counter()  # of open elements
-    cuts: list[tuple[int, int]] = []
+    length = 0
+    cuts: list[tuple[int, int, str]] = []
+    longest, core = -1, -1  # article: its length and place
 
     def add(tag: str, text: str) -> None:
         page.tags.append(tag)
@@ -104,7 +126,12 @@ def read_page(html: str, everything: bool = False) -> Page:
         page.blocks.append(block)
 
     def end(first: int, last: int | None = None) -> None:
-        cuts.extend((begin, len(page.tags)) for begin in begins[first:last] if begin is not None)
+        nonlocal longest, core
+        for tag, (begin, before, reason) in zip(open_tags[first:last], begins[first:last]):
+            if reason:
+                cuts.append((begin, len(page.tags), reason))
+            elif tag in ARTICLE and length - before > longest:
+                longest, core = length - before, begin
         counts.subtract(open_tags[first:last])
         del open_tags[first:last], begins[first:last]
 
@@ -115,6 +142,7 @@ def read_page(html: str, everything: bool = False) -> Page:
                 if open_tags and open_tags[-1] == "head" and token["text"].strip():
                     end(len(open_tags) - 1)
                 add("", token["text"])
+                length += len(token["text"])
             continue
         if tag not in INLINE:
             block += 1
@@ -133,17 +161,16 @@ def read_page(html: str, everything: bool = False) -> Page:
         if tag in _BLOCKS and counts["p"]:
             end(_outermost(open_tags, *_PARAGRAPH))
         if tag not in VOID and tag not in ("html", "body"):
-            attributes = token["attributes"]
-            labels = {w for m in _LABEL.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower())} if "=" in attributes else ()
+            hidden, named = _judge(token["attributes"]) if token["attributes"] else (False, False)
             inside = any(counts[mark] for mark in ARTICLE)
-            no_content = tag in BOILERPLATE or (tag == "header" and not inside) or not BOILERPLATE_LABELS.isdisjoint(labels)
-            left_out = (no_content and tag not in ARTICLE and (not everything or tag == "head")) or _HIDDEN.search(attributes)
+            no_content = tag in BOILERPLATE or (tag == "header" and not inside) or (named and tag not in HEADINGS and tag not in ARTICLE)
+            reason = "hidden" if hidden or tag == "head" else "no content" if no_content and not everything else ""
             open_tags.append(tag)
-            begins.append(len(page.tags) if left_out else None)
+            begins.append((len(page.tags), length, reason))
             counts[tag] += 1
         add(tag, " " if tag == "br" else "")
     end(0)
-    return _without(page, cuts)
+    return _without(page, [(first, last) for first, last, reason in cuts if reason == "hidden" or not first < core < last])
 
 
 def _without(page: Page, cuts: list[tuple[int, int]]) -> Page:
