@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.storage import stored
-from barwright.llm.words import text_chunks
+from barwright.llm.words import text_chunks, text_key
 from barwright.session import ensure_checkpoint_dir
 
 ORDER = 5
@@ -183,7 +183,7 @@ def _packed(model: DataFrame, shards: int) -> DataFrame:
 
 
 def perplexities(docs: DataFrame, model: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """doc_id, characters and perplexity of every document.
+    """doc_id, text_key, characters and perplexity of every distinct pair of doc_id and text.
 
     The model is used in shards of about ``shard_rows`` n-grams.  A shard answers for
     the characters whose two predecessors fall to it, and the documents' sums over
@@ -208,14 +208,16 @@ def perplexities(docs: DataFrame, model: DataFrame, shard_rows: int = SHARD_ROWS
                     chances[1:][own] = _log_chances(tables, grams[own])
                     sums = np.cumsum(chances)[starts]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").slice(first, len(offsets) - 1), pa.array(np.diff(starts)), pa.array(np.diff(sums))],
-                        names=["doc_id", "characters", "log_chance"])
+                        [batch.column("doc_id").slice(first, len(offsets) - 1), batch.column("text_key").slice(first, len(offsets) - 1),
+                         pa.array(np.diff(starts)), pa.array(np.diff(sums))],
+                        names=["doc_id", "text_key", "characters", "log_chance"])
 
-        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        parts.append(texts.mapInArrow(score, "doc_id long, characters long, log_chance double"))
-    sums = reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(
-        (F.sum("characters") / shards).cast("long").alias("characters"), F.sum("log_chance").alias("log_chance"))
-    return sums.select("doc_id", "characters", F.exp(-F.col("log_chance") / F.greatest("characters", F.lit(1))).alias("perplexity"))
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
+        parts.append(texts.mapInArrow(score, "doc_id long, text_key string, characters long, log_chance double"))
+    # A row that repeats both its doc_id and its text gives the same numbers again.
+    sums = reduce(DataFrame.unionByName, parts).groupBy("doc_id", "text_key").agg(
+        F.max("characters").alias("characters"), (F.sum("log_chance") * shards / F.count("*")).alias("log_chance"))
+    return sums.select("doc_id", "text_key", "characters", F.exp(-F.col("log_chance") / F.greatest("characters", F.lit(1))).alias("perplexity"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 40.0) -> DataFrame:
@@ -230,17 +232,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, sl
     Returns doc_id, lang, characters, perplexity, threshold and kept, one row per
     row of ``docs``.  A language without trusted text has the threshold of all
     languages together; without any trusted text everything is kept.  Missing
-    and empty texts have the perplexity 1 and are kept.  Rows that repeat a
-    doc_id are scored as one document.
+    and empty texts have the perplexity 1 and are kept.  Rows without a doc_id and
+    rows that repeat one are judged each by its own text.
     """
+    return _judged(docs, labels, quantile, slack).drop("text_key")
+
+
+def _judged(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 40.0) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     trusted = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     # Trusted documents grow with the corpus, so their ids are never broadcast.
     model = train(docs.select("doc_id", "text").join(trusted.where(~aside).hint("merge"), "doc_id", "left_semi"))
     scores = stored(perplexities(docs, model), "perplexities").alias("s")
-    rows = docs.select("doc_id", "lang").alias("d").join(scores, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id"))).select(
-        "d.doc_id", "lang", "characters", "perplexity")
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d.text_key") == F.col("s.text_key"))
+    rows = docs.select("doc_id", "lang", text_key().alias("text_key")).alias("d").join(scores, same).select(
+        "d.doc_id", "d.text_key", "lang", "characters", "perplexity")
     known = rows.join(trusted.where(aside), "doc_id", "left_semi").where("characters > 0")
     limits = stored(known.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10000).alias("own")), "thresholds").alias("l")
     overall = known.agg(F.percentile_approx("perplexity", quantile, 10000)).first()[0]
@@ -252,5 +259,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, sl
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is not rejected, with their columns."""
-    rejected = stored(score_quality(docs, labels).where("NOT kept").select("doc_id").distinct(), "rejected").hint("merge").alias("r")
-    return docs.alias("d").join(rejected, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")), "left_anti").select("d.*")
+    keys = ["doc_id", "lang", "text_key"]
+    rejected = stored(_judged(docs, labels).where("NOT kept").select(*keys).distinct(), "rejected").hint("merge").alias("r")
+    same = (F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & F.col("d.lang").eqNullSafe(F.col("r.lang"))
+            & (text_key("d.text") == F.col("r.text_key")))
+    return docs.alias("d").join(rejected, same, "left_anti").select("d.*")

@@ -12,6 +12,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -23,6 +25,11 @@ _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C13  # congruent to 3 modulo 4, so its powers repeat late
 
 
+def text_key(column: str = "text") -> Column:
+    """A digest that tells apart the texts of rows without a doc_id or with the same one; missing texts count as empty."""
+    return F.md5(F.coalesce(F.col(column), F.lit("")).cast("binary"))
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
