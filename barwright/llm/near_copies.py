@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.components import connected_components
 from barwright.llm.storage import stored
-from barwright.llm.words import mix64, text_chunks, word_hashes
+from barwright.llm.words import mix64, text_chunks, text_key, word_hashes
 from barwright.session import ensure_checkpoint_dir
 
 ROWS = 6  # coordinates in a band
@@ -87,7 +87,7 @@ def bands_for(threshold: float, rows: int = ROWS, missed: float = MISSED) -> int
 
 
 def sketches(docs: DataFrame, words: int, bands: int, rows: int = ROWS) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the shingle set, and a key for each band."""
+    """doc_id, text_key, n_shingles, a 128-bit digest of the shingle set, and a key for each band."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = np.random.default_rng(11).integers(1, 2**63, rows, dtype=np.uint64) | np.uint64(1)
@@ -107,12 +107,13 @@ def sketches(docs: DataFrame, words: int, bands: int, rows: int = ROWS) -> DataF
                     digests[sizes > 0, 1] = np.add.reduceat(mix64(every ^ np.uint64(0x5DEECE66D)), starts)
                 ends = np.cumsum(np.append(0, np.where(sizes > 0, bands, 0))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(sets)).cast(pa.int64()), pa.array(sizes),
+                    [batch.column("doc_id").slice(first, len(sets)).cast(pa.int64()), batch.column("text_key").slice(first, len(sets)), pa.array(sizes),
                      pa.array([d.tobytes() for d in digests], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64)))],
-                    names=["doc_id", "n_shingles", "digest", "bands"])
+                    names=["doc_id", "text_key", "n_shingles", "digest", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    texts = docs.select("doc_id", text_key().alias("text_key"), "text")
+    return texts.mapInArrow(sketch, "doc_id long, text_key string, n_shingles long, digest binary, bands array<long>")
 
 
 def links_between(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
@@ -180,13 +181,20 @@ def label_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     either: they get no component and are kept.  Rows that repeat a doc_id are
     labelled each by its own text.  An empty table gives an empty result.
     """
+    return _labelled(docs, words, percent).drop("text_key")
+
+
+def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     table = stored(sketches(docs, words, bands_for(percent / 100)), "sketches")
     known = table.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Documents with equal sets are one node from here on.
-    nodes = known.groupBy("digest").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("node"),
-                                        F.first("n_shingles").alias("size"))
-    classes = stored(nodes, "shingle-sets")
+    first = F.struct("doc_id", "text_key")
+    nodes = known.groupBy("digest").agg(F.min_by("bands", first).alias("bands"), F.min(first).alias("first"), F.first("n_shingles").alias("size"))
+    found = stored(nodes.select("digest", "bands", "first.*", "size"), "shingle-sets")
+    # A node has the number of its first document, or one of its own where that document's number comes with several texts.
+    shared = stored(found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    classes = found.join(shared, "doc_id", "left").withColumn("node", F.when(F.col("shared"), F.xxhash64("digest")).otherwise(F.col("doc_id")))
     keys = classes.select("node", "size", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = stored(keys.join(hubs, "key").select("hub", "node", "size").distinct(), "near-copy-groups")
@@ -200,26 +208,34 @@ def label_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, len(sets)), pa.array(sets, pa.binary())],
                                                  names=["node", "shingles"])
 
-    wanted = stored(groups.select("node").distinct(), "near-copy-nodes")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted.hint("merge"), "node")
+    wanted = stored(classes.select("node", "doc_id", "text_key").join(groups.select("node").distinct(), "node", "left_semi"), "near-copy-nodes")
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
+             .join(wanted.hint("merge"), ["doc_id", "text_key"]).select("node", "text"))
     sets = texts.mapInArrow(shingles, "node long, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = (placed.join(sets, "node").select("hub", "node", "block", "shingles", other.alias("other"))
                .withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")})
                .select("hub", "x", "y", "block", "node", "shingles"))
     components = connected_components(_group_links(members, percent))
-    labels = stored(classes.select("digest", "node").join(components, "node", "left")
-                    .select("digest", F.coalesce("component", "node").alias("component")), "near-copy-components")
+    parts = stored(classes.select("digest", "node", "doc_id", "shared").join(components, "node", "left")
+                   .select("digest", "doc_id", "shared", F.coalesce("component", "node").alias("component")), "near-copy-components")
+    # Where a node has a number of its own, the component's is not yet that of a document.
+    named = stored(parts.groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("top"), F.max("shared").alias("shared"))
+                   .where("shared").select("component", F.col("top.doc_id").alias("top_id"), F.col("top.digest").alias("top_digest")), "near-copy-names")
+    labels = parts.join(named, "component", "left").select(
+        "digest", F.coalesce("top_id", "component").alias("component"), F.coalesce(F.col("top_digest") == F.col("digest"), F.lit(True)).alias("top"))
     labelled = table.join(labels, "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    rows = labelled.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
-    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    rows = labelled.select("doc_id", "text_key", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"), "top")
+    own = F.col("doc_id").isNull() | (F.col("n_shingles") == 0) | F.col("top")
+    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")) & own).drop("top")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near copies, with the columns of ``docs``.
 
-    A doc_id that repeats goes with all its rows if one of them is a near copy.
+    Of a doc_id that repeats with different texts, only the near copies go.
     """
-    dropped = stored(label_near_copies(docs, words, percent).where("NOT kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    dropped = stored(_labelled(docs, words, percent).where("NOT kept").select("doc_id", "text_key").distinct(), "near-copies").hint("merge").alias("n")
+    same = (F.col("d.doc_id") == F.col("n.doc_id")) & (text_key("d.text") == F.col("n.text_key"))
+    return docs.alias("d").join(dropped, same, "left_anti").select("d.*")

@@ -71,6 +71,16 @@ def test_near_copies_match_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(expected)
 
 
+def test_near_copies_that_share_an_id_with_another_text(spark):
+    text = lambda name, last: " ".join(f"{name}{i}" for i in range(60)) + " " + last
+    rows = [(3, text("a", "x")), (5, text("b", "x")), (5, text("a", "y")), (7, text("b", "y")), (9, text("c", "x")), (9, text("c", "y"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = near_copies.label_near_copies(docs, 5, 80).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in labels) == [(3, 3), (5, 3), (5, 5), (7, 5), (9, 9), (9, 9)]
+    kept = [tuple(r) for r in near_copies.drop_near_copies(docs, 5, 80).collect()]
+    assert len(kept) == 3 and {rows[0], rows[1]} < set(kept) and {i for i, _ in kept} == {3, 5, 9}
+
+
 def test_near_copies_across_blocks(spark, monkeypatch):
     # Groups are split into blocks; small ones here, so that links between blocks are needed.
     monkeypatch.setattr(near_copies, "BLOCK", 60)
