@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import credentials, exact_copies, fingerprints, language_model, main_text, mixing, near_copies, packing, toxicity
+from barwright.llm import (alignment, credentials, exact_copies, fingerprints, language_model, languages, main_text, mixing,
+                           near_copies, packing, toxicity)
 from barwright.sources.tables import read_table
 
 
@@ -73,3 +74,18 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
     return language_model.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; ``held_out`` marks the others."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = languages.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"))
