@@ -13,6 +13,7 @@ from barwright.schemas import OHLCVT_KEY
 from barwright.session import new_run_dir
 from barwright.sinks.keyed_table import KeyedTable
 from barwright.sources import backfill as bf
+from barwright.sources.archive_files import read_lines
 from barwright.sources.tables import read_table
 
 BAR_COLUMNS = ["instrument", "epoch", "open", "high", "low", "close", "volume", "trades"]
@@ -161,6 +162,40 @@ WHERE p.versions = 1 AND NOT EXISTS (
   SELECT 1 FROM current_bars c WHERE c.instrument = v.instrument AND c.epoch = v.epoch)"""
 
 
+def load_archive_folder(spark: SparkSession, folder: str, table: KeyedTable, out_dir: str | None = None) -> DataFrame:
+    """Load all CSV files under ``folder`` into the bar table and account for every line of every file.
+
+    Bars are accepted by the rules of :func:`bulk_load`, over all files together,
+    and appended to ``table``.  Quarantined lines (``quarantine``, with file, line
+    number and reason) and rejected keys (``rejected``) are written to ``out_dir``.
+
+    Returns one row per file: file_name, lines (header included), quarantined,
+    first_quarantined (the lowest such line number), loaded and rejected (kept lines whose key was
+    accepted or not), first_epoch and last_epoch (of the kept lines).  Loading the same folder
+    again adds nothing: all its keys are then rejected.
+    """
+    out_dir = out_dir or new_run_dir(spark, "archive-folder")
+    lines = read_lines(spark, folder)
+    judged = bf.judged(lines).checkpoint()
+    judged.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason").write.parquet(f"{out_dir}/quarantine")
+    kept = judged.where("reason IS NULL")
+    accepted, rejected = bulk_load(kept, table.read())
+    # Appending changes the table that the accepted rows are chosen by.
+    accepted = accepted.checkpoint()
+    rejected.write.parquet(f"{out_dir}/rejected")
+    table.append(accepted)
+    loaded = judged.join(accepted.select(*OHLCVT_KEY, F.lit(True).alias("accepted")), OHLCVT_KEY, "left")
+    sound, fits = F.col("reason").isNull(), F.coalesce("accepted", F.lit(False))
+    report = loaded.groupBy("file_name").agg(
+        F.count_if(~sound).alias("quarantined"), F.min(F.when(~sound, F.col("line_no"))).alias("first_quarantined"),
+        F.count_if(sound & fits).alias("loaded"), F.count_if(sound & ~fits).alias("rejected"),
+        F.min(F.when(sound, F.col("epoch"))).alias("first_epoch"), F.max(F.when(sound, F.col("epoch"))).alias("last_epoch"))
+    counts = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
+    none = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("quarantined", "loaded", "rejected")}
+    return counts.join(report, "file_name", "left").select(
+        "file_name", "lines", none["quarantined"], "first_quarantined", none["loaded"], none["rejected"], "first_epoch", "last_epoch")
+
+
 def legacy_csv_convert(spark: SparkSession, data_dir: str, instrument_id: int = 1, vpin_id: int = 1) -> DataFrame:
     """Rows of files with a leading row id, stamped with the given instrument and setting ids."""
     return bf.legacy_rows(load_lines(spark, data_dir), instrument_id, vpin_id)

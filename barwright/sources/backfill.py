@@ -101,6 +101,17 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return structural.unionByName(keys)
 
 
+def judged(lines: DataFrame) -> DataFrame:
+    """Every line after the header in one pass: its text, its reason if it is quarantined, or else its normalised fields."""
+    d = data_lines(lines)
+    sound = F.col("reason").isNull()
+    instrument, epoch = _field("instrument").try_cast("bigint"), wall_clock(_field("epoch"))
+    reason = F.coalesce("reason", F.when(instrument.isNull(), "bad_instrument").when(epoch.isNull(), "bad_epoch"))
+    fields = {"instrument": instrument, "epoch": epoch, **{c: _zero_filled(_field(c)) for c in MEASURE_FIELDS},
+              "number": _zero_filled(_field("number")).cast("bigint")}
+    return d.select("file_name", "line_no", "line", reason.alias("reason"), *[F.when(sound, v).alias(c) for c, v in fields.items()])
+
+
 def missing_trade_counts(lines: DataFrame) -> DataFrame:
     """Per file with a header: kept data lines, those missing a trade count, and the first of them."""
     p = parsed(lines).where(F.col("reason").isNull())
