@@ -34,7 +34,7 @@ def frac_diff_bars(spark: SparkSession, data_dir: str, resolution: str = "1H", d
     The rows are upserted into the differenced table under ``root`` and returned.
     """
     rows = frac_diff(dense_bar_calendar(spark, data_dir, resolution), d, thresh).checkpoint()
-    feature_tables(spark, root or new_run_dir(spark, "differenced"))["ffd"].upsert(rows)
+    series_tables(spark, root or new_run_dir(spark, "differenced"))["ffd"].upsert(rows)
     return rows
 
 
@@ -144,7 +144,7 @@ def mode_spectrum_table(spark: SparkSession, data_dir: str, max_imfs: int = MAX_
     return wide.select(*EMD.fieldNames())
 
 
-def refresh_features(bars_r: DataFrame, resolution: str, tables: dict[str, KeyedTable], d: float = DEFAULT_FDIM,
+def refresh_series(bars_r: DataFrame, resolution: str, tables: dict[str, KeyedTable], d: float = DEFAULT_FDIM,
                      thresh: float = DEFAULT_THRESH, max_imfs: int = MAX_MODES,
                      keys: tuple[str, ...] = ("instrument", "resolution")) -> DataFrame:
     """Upsert bars, differences and decompositions of ``bars_r``; return the differenced rows.
@@ -164,7 +164,7 @@ def refresh_features(bars_r: DataFrame, resolution: str, tables: dict[str, Keyed
     return ffd
 
 
-def feature_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+def series_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
     """The three stored feature tables under ``root``."""
     return {
         "bars": KeyedTable(spark, f"{root}/bars", BARS_KEY, extra_partitions=("resolution",), period="month"),
@@ -191,6 +191,6 @@ def instrument_feature_refresh(spark: SparkSession, data_dir: str, resolution: s
     root = root or new_run_dir(spark, "series")
     current = load_current_bars(spark, data_dir)
     bars_missing(spark, data_dir, current).write.mode("overwrite").parquet(f"{root}/instruments_without_bars")
-    ffd = refresh_features(rs.resample(current, resolution), resolution, feature_tables(spark, root), d, thresh,
+    ffd = refresh_series(rs.resample(current, resolution), resolution, series_tables(spark, root), d, thresh,
                            max_imfs)
     return ffd.select(*FFD_COLUMNS)

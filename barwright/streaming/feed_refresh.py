@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from barwright.operators import modes
 from barwright.operators import resample as rs
 from barwright.operators.fracdiff import DEFAULT_FDIM, DEFAULT_THRESH, frac_diff
-from barwright.plans.series import feature_tables
+from barwright.plans.series import series_tables
 from barwright.schemas import EMD, MEASURES, OHLCVT_KEY
 from barwright.sinks.keyed_table import KeyedTable
 from barwright.sources import feed as fd
@@ -58,7 +58,7 @@ class FeedRefresh:
         self.resolution = resolution
         self.d = d
         self.thresh = thresh
-        self.tables = feature_tables(spark, root)
+        self.tables = series_tables(spark, root)
         self.touched_path = f"{root}/touched_instruments"
         self.refreshed_path = f"{root}/refreshed_batches"
         self.quarantine_path = f"{root}/quarantine"
@@ -93,11 +93,11 @@ class FeedRefresh:
         log = log.checkpoint()
         if log.isEmpty():
             return
-        self.refresh_features(log.select("instrument").distinct().checkpoint())
+        self.refresh_series(log.select("instrument").distinct().checkpoint())
         last = log.agg(F.max("batch_id")).first()[0]
         log.select("batch_id").distinct().write.mode("overwrite").parquet(f"{self.refreshed_path}/up_to={last}")
 
-    def refresh_features(self, instruments: DataFrame) -> None:
+    def refresh_series(self, instruments: DataFrame) -> None:
         """Recompute bars, differences and decompositions of ``instruments`` from the stored bars."""
         bars = self.bars.read().join(instruments, "instrument", "left_semi").select(*BAR_COLUMNS)
         bars_r = rs.resample(bars, self.resolution).checkpoint()

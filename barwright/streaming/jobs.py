@@ -54,7 +54,7 @@ def rolling_feature_refresh(spark: SparkSession, data_dir: str, root: str | None
     return ffd.join(handler.touched_instruments(), "instrument", "left_semi").select(*FFD_COLUMNS)
 
 
-TOUCHED_FEATURES_SQL = frac_diff_sql(
+TOUCHED_SERIES_SQL = frac_diff_sql(
     source="touched_bars",
     extra_ctes=[FEED_CTE, """
 final_bars AS (

@@ -26,7 +26,7 @@ def test_universe_default_refresh(spark, name):
 def test_instrument_feature_refresh_is_idempotent(spark, scratch):
     d = data_dir("sf0.001")
     first = series.instrument_feature_refresh(spark, d, root=scratch)
-    tables = series.feature_tables(spark, scratch)
+    tables = series.series_tables(spark, scratch)
     before = {k: t.read().toPandas() for k, t in tables.items()}
     series.instrument_feature_refresh(spark, d, root=scratch)
     for k, t in tables.items():
@@ -76,7 +76,7 @@ def test_request_queue_equals_running_one_request_after_another(spark, scratch):
     want = pd.concat(final).drop_duplicates(FFD_KEY, keep="last")
     assert_same(got, want[got.columns], FFD_KEY, atol=1e-6)
 
-    tables = {**series.feature_tables(spark, scratch), "premium": markets.premium_table(spark, scratch)}
+    tables = {**series.series_tables(spark, scratch), "premium": markets.premium_table(spark, scratch)}
     before = {k: t.read().toPandas() for k, t in tables.items()}
     assert len(before["ffd"]) == len(before["emd"]) == len(got)
     legs = {r["instrument"] for r in listed.where("kind = 'pair'").join(cur, "instrument", "left_semi").collect()}
@@ -100,7 +100,7 @@ def test_requests_with_bad_settings_fail_alone(spark, scratch):
     assert {tuple(r) for r in got} == {(1, 61 - weights), (4, 61 - weights)}
     refused = spark.read.parquet(f"{scratch}/out/refused_requests").collect()
     assert {tuple(r) for r in refused} == {(0, "endless_weights"), (3, "bad_json")}
-    tables = series.feature_tables(spark, f"{scratch}/out")
+    tables = series.series_tables(spark, f"{scratch}/out")
     assert {r["instrument"] for r in tables["ffd"].read().select("instrument").distinct().collect()} == {1, 2}
     assert tables["emd"].read().where("imf_2 IS NOT NULL").isEmpty()
     assert not markets.premium_table(spark, f"{scratch}/out").exists()

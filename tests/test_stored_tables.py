@@ -31,7 +31,7 @@ def test_labels_stay_text_and_creating_replaces_all(spark, scratch):
 
 
 def test_daily_refresh_twice_changes_nothing(spark, scratch):
-    tables = series.feature_tables(spark, scratch)
+    tables = series.series_tables(spark, scratch)
     seen = []
     for _ in range(2):
         series.instrument_feature_refresh(spark, data_dir("sf0.001"), resolution="1D", thresh=0.05, root=scratch)
@@ -41,7 +41,7 @@ def test_daily_refresh_twice_changes_nothing(spark, scratch):
 
 
 def test_differences_and_premiums_are_stored(spark, scratch):
-    for job, table in ((series.frac_diff_bars, series.feature_tables(spark, scratch)["ffd"]),
+    for job, table in ((series.frac_diff_bars, series.series_tables(spark, scratch)["ffd"]),
                        (markets.premium_index, markets.premium_table(spark, scratch))):
         for _ in range(2):
             found = job(spark, data_dir("sf0.001"), root=scratch)

@@ -61,10 +61,10 @@ def test_feed_stream_with_restart_matches_batch_upsert(spark, scratch):
     assert_same(got, duck(data_dir("sf0.001"), keyed.UPSERT_SQL), BAR_KEY)
     # The batches of the first run, which refreshed no series, are made up for.
     differenced = handler.tables["ffd"].read().select(*FFD_COLUMNS).toPandas()
-    assert_same(differenced, duck(data_dir("sf0.001"), jobs.TOUCHED_FEATURES_SQL), ["instrument", "epoch"], atol=1e-6)
+    assert_same(differenced, duck(data_dir("sf0.001"), jobs.TOUCHED_SERIES_SQL), ["instrument", "epoch"], atol=1e-6)
 
 
-def test_rolling_features_match_batch_recompute(spark, scratch):
+def test_rolling_refresh_matches_batch_recompute(spark, scratch):
     d = data_dir("sf0.001")
     got = jobs.rolling_feature_refresh(spark, d, root=os.path.join(scratch, "r")).toPandas()
     final = jobs.bar_feed_rolling_refresh(spark, d, root=os.path.join(scratch, "b"))
@@ -137,11 +137,11 @@ def test_subscription_summary(spark):
             assert r["records"] == recs.get(r["msg_id"], 0)
 
 
-def test_touched_features_sql(spark):
+def test_touched_series_sql(spark):
     d = data_dir("odd")
     got = jobs.rolling_feature_refresh(spark, d)
     from tests.oracle import compare_query
-    compare_query(got, d, jobs.TOUCHED_FEATURES_SQL, ["instrument", "resolution", "fdim", "epoch"], atol=1e-6)
+    compare_query(got, d, jobs.TOUCHED_SERIES_SQL, ["instrument", "resolution", "fdim", "epoch"], atol=1e-6)
 
 
 def test_subscription_sql(spark):
