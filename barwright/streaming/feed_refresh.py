@@ -6,10 +6,11 @@ when it is newer than what the row came from, so the final table does not
 depend on how the stream is cut into batches, on replays or on restarts: it is
 the batch upsert of the latest record per key.
 
-Once the stream has caught up, the bars, differences and decompositions of every
-instrument touched since the last refresh are recomputed from its stored history
-and replace that instrument's rows in the feature tables.  A stop in between
-costs nothing: the next run refreshes what was left.
+Once the stream has caught up, the stored series are brought up to date.  Only
+the buckets whose minutes changed are resampled, and only the differences that these
+buckets reach are computed and written.  Decompositions depend on a whole series and are
+renewed for every touched instrument.  A stop in between costs nothing: the
+next run refreshes what was left.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.resolution import bucket_start, seconds_of
 from barwright.operators import modes
 from barwright.operators import resample as rs
-from barwright.operators.fracdiff import DEFAULT_FDIM, DEFAULT_THRESH, frac_diff
+from barwright.operators.changed_ranges import changed_ranges, differences_in, rows_in
+from barwright.operators.fracdiff import DEFAULT_FDIM, DEFAULT_THRESH, frac_diff_weights
 from barwright.plans.series import series_tables
 from barwright.schemas import EMD, MEASURES, OHLCVT_KEY
 from barwright.sinks.keyed_table import KeyedTable
@@ -59,7 +62,7 @@ class FeedRefresh:
         self.d = d
         self.thresh = thresh
         self.tables = series_tables(spark, root)
-        self.touched_path = f"{root}/touched_instruments"
+        self.touched_path = f"{root}/touched_minutes"
         self.refreshed_path = f"{root}/refreshed_batches"
         self.quarantine_path = f"{root}/quarantine"
 
@@ -73,12 +76,14 @@ class FeedRefresh:
         if incoming.isEmpty():
             return
         stored = self.bars.read_touching(incoming.select(*OHLCVT_KEY)).select(*OHLCVT_KEY, *PROVENANCE)
-        newer = F.struct(*[F.col(f"i.{c}") for c in PROVENANCE]) > F.struct(*[F.col(f"s.{c}") for c in PROVENANCE])
+        # Equal: a batch that runs again after a stop must mark its minutes as changed again.
+        newer = F.struct(*[F.col(f"i.{c}") for c in PROVENANCE]) >= F.struct(*[F.col(f"s.{c}") for c in PROVENANCE])
         winners = incoming.alias("i").join(stored.alias("s"), OHLCVT_KEY, "left").where(
             F.col("s._received_at").isNull() | newer).select(*OHLCVT_KEY, *[F.col(f"i.{c}") for c in
                                                              [*MEASURES, *PROVENANCE]]).checkpoint()
         self.bars.upsert(winners)
-        touched = incoming.select("instrument").distinct().checkpoint()
+        changed = winners.select(*OHLCVT_KEY, F.lit(True).alias("changed"))
+        touched = incoming.select(*OHLCVT_KEY).join(changed, OHLCVT_KEY, "left")
         touched.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.touched_path}/batch_id={batch_id}")
 
@@ -93,19 +98,40 @@ class FeedRefresh:
         log = log.checkpoint()
         if log.isEmpty():
             return
-        self.refresh_series(log.select("instrument").distinct().checkpoint())
+        self.refresh_series(log.where("changed").select(*OHLCVT_KEY).distinct())
         last = log.agg(F.max("batch_id")).first()[0]
         log.select("batch_id").distinct().write.mode("overwrite").parquet(f"{self.refreshed_path}/up_to={last}")
 
-    def refresh_series(self, instruments: DataFrame) -> None:
-        """Recompute bars, differences and decompositions of ``instruments`` from the stored bars."""
-        bars = self.bars.read().join(instruments, "instrument", "left_semi").select(*BAR_COLUMNS)
-        bars_r = rs.resample(bars, self.resolution).checkpoint()
-        replace_series(self.tables["bars"], instruments, bars_r)
-        ffd = frac_diff(rs.dense(bars_r, self.resolution), self.d, self.thresh).checkpoint()
-        replace_series(self.tables["ffd"], instruments, ffd)
-        emd = modes.decompose(ffd, with_spectrum=True).select(*EMD.fieldNames()).checkpoint()
-        replace_series(self.tables["emd"], instruments, emd)
+    def refresh_series(self, minutes: DataFrame) -> None:
+        """Bring bars, differences and decompositions up to date with the stored bars at the changed ``minutes``."""
+        seconds = seconds_of(self.resolution)
+        instruments = minutes.select("instrument").distinct().checkpoint()
+        minutes = minutes.select("instrument", "epoch")
+        kept = self.tables["bars"]
+        # An instrument without stored series starts with its whole history.
+        new = instruments.join(kept.read().select("instrument").distinct(), "instrument", "left_anti") if kept.exists() else instruments
+        minutes = minutes.unionByName(self.bars.read().join(new, "instrument", "left_semi").select("instrument", "epoch"))
+        touched = minutes.select("instrument", bucket_start(F.col("epoch"), seconds).alias("epoch")).distinct().checkpoint()
+
+        # A bucket lies within one day, the period by which the bars are stored.
+        stored = self.bars.read_touching(touched).withColumn("_bucket", bucket_start(F.col("epoch"), seconds))
+        within = stored.join(touched.withColumnRenamed("epoch", "_bucket"), ["instrument", "_bucket"], "left_semi").select(*BAR_COLUMNS)
+        kept.upsert(rs.resample(within, self.resolution))
+
+        bars = kept.read().where(F.col("resolution") == self.resolution).join(instruments, "instrument", "left_semi").checkpoint()
+        ranges = changed_ranges(bars, touched, self.resolution, len(frac_diff_weights(self.d, self.thresh))).checkpoint()
+        rows = differences_in(bars, ranges, self.resolution, self.d, self.thresh).checkpoint()
+        differenced = self.tables["ffd"]
+        if differenced.exists():
+            key = differenced.key
+            old = rows_in(differenced.read().select(*key), ranges)
+            differenced.replace_keys(old.unionByName(rows.select(*key)).distinct().checkpoint(), rows)
+        else:
+            differenced.create(rows)
+        if differenced.exists():
+            whole = differenced.read().join(instruments, "instrument", "left_semi")
+            emd = modes.decompose(whole, with_spectrum=True).select(*EMD.fieldNames()).checkpoint()
+            replace_series(self.tables["emd"], instruments, emd)
 
     def touched_instruments(self) -> DataFrame:
         return self.spark.read.parquet(self.touched_path).select("instrument").distinct()
