@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.schemas import VOLUME_BARS
+from barwright.session import join_spread
 
 EXACT = "decimal(38,12)"
 
@@ -108,10 +109,12 @@ def bar_volume_bars(bars: DataFrame, settings: DataFrame) -> DataFrame:
     return bucket(r, settings).select(*VOLUME_BARS.fieldNames())
 
 
-def trade_volume_bars(trades: DataFrame, settings: DataFrame) -> DataFrame:
+def trade_volume_bars(trades: DataFrame, settings: DataFrame, traded: DataFrame | None = None) -> DataFrame:
     """Volume bars from trades ordered by time then trade id; buy and sell from the aggressor side.
 
     Has the columns of volume bars and ``number``, which rises as bars close.
+    If the trades do not start with an instrument's first one, ``traded`` has the exact
+    ``volume`` of each ``instrument`` before them.
     """
     from barwright.operators.ticks import trade_order
 
@@ -122,6 +125,9 @@ def trade_volume_bars(trades: DataFrame, settings: DataFrame) -> DataFrame:
         trade_order("ts", "trade_id").alias("_ord"),
     )
     r = with_running_volume(t, ["epoch", "trade_id"], chunk="hour")
+    if traded is not None:
+        earlier = traded.select("instrument", F.col("volume").alias("_earlier"))
+        r = join_spread(r, earlier, ["instrument"], "epoch").withColumn("_c", (F.col("_c") + F.col("_earlier")).cast(EXACT)).drop("_earlier")
     r = r.withColumn("buy_volume", F.when(F.col("side") == "buy", F.col("volume")).otherwise(F.lit(0.0))).withColumn(
         "sell_volume", F.when(F.col("side") == "sell", F.col("volume")).otherwise(F.lit(0.0))).withColumn(
         "_v", F.col("volume").cast(EXACT))

@@ -1,4 +1,4 @@
-"""Streaming jobs: feed upserts with feature refresh, feed subscription, trade bars and command edits."""
+"""Streaming jobs: feed upserts with series refresh, feed subscription, trade and volume bars, and command edits."""
 
 from __future__ import annotations
 
@@ -15,9 +15,10 @@ from barwright.session import new_run_dir
 from barwright.sinks.keyed_table import KeyedTable
 from barwright.sources import feed as fd
 from barwright.sources.bars import dedupe_ticks
-from barwright.sources.tables import stream_table
+from barwright.sources.tables import read_table, stream_table
 from barwright.streaming import run_until_caught_up
 from barwright.streaming.feed_refresh import FeedRefresh, base_table
+from barwright.streaming.volume_refresh import TickVolumeBars
 
 BAR_COLUMNS = ["instrument", "epoch", *MEASURES]
 
@@ -154,6 +155,14 @@ def tick_bar_stream(spark: SparkSession, data_dir: str, root: str | None = None)
     return handler.bars.read().select(*BAR_COLUMNS)
 
 
+def tick_volume_bar_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Volume bars from the trade stream at every setting, altered and withdrawn as late trades arrive."""
+    root = root or new_run_dir(spark, "volume-stream")
+    handler = TickVolumeBars(spark, root, read_table(spark, data_dir, "vpin_setting"))
+    run_until_caught_up(stream_table(spark, data_dir, "ticks"), handler, f"{root}/checkpoint")
+    return handler.read()
+
+
 class CommandStream:
     """``foreachBatch`` handler replaying bar edit commands on a stored table.
 

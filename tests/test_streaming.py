@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from barwright.plans import keyed, markets
+from barwright.plans import keyed, markets, volume
 from barwright.plans.bars import load_current_bars
 from barwright.plans.series import FFD_COLUMNS
 from barwright.sources.tables import read_table, stream_table
@@ -156,3 +156,26 @@ def test_streams_without_input_give_empty_results(spark, scratch):
     os.makedirs(empty)
     assert jobs.tick_bar_stream(spark, empty, root=os.path.join(scratch, "t")).count() == 0
     assert jobs.bar_change_subscription(spark, empty, root=os.path.join(scratch, "s")).count() == 0
+
+
+def test_volume_bar_stream_with_late_trades_and_a_restart(spark, scratch):
+    # Sorted by an id unrelated to time, so that most batches bring trades from before the ones already seen.
+    from pyspark.sql import functions as F
+    d = data_dir("sf0.001")
+    hold, live = os.path.join(scratch, "hold"), os.path.join(scratch, "live")
+    os.makedirs(hold), os.makedirs(live)
+    ticks = read_table(spark, d, "ticks")
+    paths = land(spark, ticks.orderBy(F.pmod("trade_id", F.lit(3)), "ts"), hold, "ticks", 4, [])
+    settings = read_table(spark, d, "vpin_setting")
+    root = os.path.join(scratch, "bars")
+    for k in (2, 4):
+        for p in paths[:k]:
+            if not os.path.exists(os.path.join(live, os.path.basename(p))):
+                os.link(p, os.path.join(live, os.path.basename(p)))
+        handler = jobs.TickVolumeBars(spark, root, settings)
+        jobs.run_until_caught_up(stream_table(spark, live, "ticks", 1), handler, f"{root}/ck")
+    want = duck(d, volume.TICK_VOLUME_BARS_SQL)
+    assert_same(handler.read().toPandas(), want, ["instrument", "vpin", "epoch"], atol=1e-6)
+    # The last batch once more, as after a stop before its end was noted.
+    handler(spark.read.schema(ticks.schema).parquet(paths[3]), 3)
+    assert_same(handler.read().toPandas(), want, ["instrument", "vpin", "epoch"], atol=1e-6)
