@@ -12,11 +12,16 @@ from __future__ import annotations
 
 import heapq
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -27,28 +32,54 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class WordCache:
-    """Token ids of texts as little-endian 32-bit bytes, remembering the ids of words.
+    """Token ids of texts, remembering the ids of words.
 
     For tokenizers that ignore case and drop white space, and so never join words.
-    The memory is emptied when it holds ``most_words`` words.
+    The memory is emptied when it holds about ``most_bytes``.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_bytes: int = 1 << 28):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.most_words = most_words
+        self.most_bytes = most_bytes
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # The capital sigma has two lower-case forms; the tokenizer knows only the common one.
-        split = [t.replace("\n", " ").replace("\u03a3", "\u03c3").lower().split(" ") for t in texts]
-        if len(self.known) > self.most_words:
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        if self.held > self.most_bytes:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.held = 0
+        new = [w for w in words if w not in self.known]
+        # Letters and the marks behind them have ids of their own, so "word", "word." and "word," take one look-up.
+        stems = [w.rstrip(punctuation) for w in new]
+        parts = [(stem, w[len(stem) :]) if stem.isalpha() else (w, "") for w, stem in zip(new, stems)]
+        unseen = list({part for pair in parts for part in pair}.difference(self.known))
+        for part, encoded in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+            self._keep(part, array("I", encoded.ids).tobytes())
+        for word, (stem, marks) in zip(new, parts):
+            if marks:
+                self._keep(word, self.known[stem] + self.known[marks])
+        return [self.known[w] for w in words]
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += len(word) + len(ids) + 200
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text as 32-bit numbers.  Missing texts count as empty."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+        ends = words.offsets.to_numpy()
+        different = words.flatten().dictionary_encode()
+        ids = self._ids_of(different.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ids = np.frombuffer(b"".join(ids), np.uint32)
+        place = different.indices.to_numpy()
+        # Each word of the texts takes its run of ids.
+        own = sizes[place]
+        until = np.cumsum(np.append(0, own))
+        found = ids[np.repeat((np.cumsum(sizes) - sizes)[place] - until[:-1], own) + np.arange(until[-1])]
+        return np.split(found, until[ends - ends[0]][1:-1])
 
 
 @lru_cache(maxsize=1)
@@ -102,7 +133,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_token:
     many tokens have gathered.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    end = np.array([end_token], "<u4").tobytes()
+    end = np.array([end_token], "<u4").tobytes()  # the order of bytes in which ids are checked
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = word_cache(tokenizer_path)
@@ -128,12 +159,14 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_token:
             return out
 
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
             doc_ids = batch["doc_id"].astype("Int64").tolist()
-            for first in range(0, len(texts), 256):
-                for doc_id, encoded in zip(doc_ids[first:], cache.encode(texts[first : first + 256])):
+            texts = pa.array(batch["text"], pa.large_string(), from_pandas=True)
+            # A few megabytes at a time; a longer text comes alone.
+            part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) >> 23
+            for first, last in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+                for doc_id, encoded in zip(doc_ids[first:last], cache.encode(texts.slice(first, last - first))):
                     ids.append(doc_id)
-                    tokens.append(encoded + end)
+                    tokens.append(encoded.astype("<u4").tobytes() + end)
                     held += len(tokens[-1]) // 4
                     if held >= block_tokens:
                         yield block()
