@@ -43,7 +43,7 @@ def current_minute_bars(raw: DataFrame) -> DataFrame:
 
 def normalise_side(side):
     """Aggressor side trimmed and lower-cased; anything but buy or sell is NULL."""
-    s = F.lower(F.trim(side))
+    s = F.lower(F.trim(side, F.lit(" \t\n\r\x0b\x0c")))
     return F.when(s.isin("buy", "sell"), s)
 
 
