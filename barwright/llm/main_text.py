@@ -1,21 +1,22 @@
 """The main text of web pages: the best-scoring contiguous run of words and tags.
 
-Every word scores 1, every tag a negative number: the lower, the more often pages
-have that tag outside their article rather than inside.  These weights are learned from the pages
-that mark their article with exactly one ``article`` or ``main`` element; the
-search itself does not look at these elements.  One linear scan finds the run
-with the highest sum, and elements within it that are no content are left out.
+Every word scores 1, a word in a link at most as much, and every tag a negative
+number.  These weights are learned from whole pages, menus included, that mark
+their article with one ``article`` or ``main`` element: they change only as far
+as it takes for the marked article to be the best run of its page.  The scan
+itself does not look at these elements.  Parts of the run found that call
+themselves a menu, an advert and the like are then left out.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,17 +59,21 @@ _ENDS = ({"li": (frozenset(["li"]), _SCOPES | _BLOCKS - {"address", "div", "p",
          | dict.fromkeys(("tbody", "tfoot", "thead"), (_GROUPS, frozenset(["table"]))))
 _ALONE = INLINE | {"form"}  # their end tags end no block within them
 _PARAGRAPH = (frozenset("p"), _SCOPES | {"button"})
-LEAST_COST = 0.1  # of a tag that is at least as frequent within articles, or that no marked page has
-DOUBT = 0.05  # added to both shares, so that a tag never seen within an article costs 3 words, not a whole passage
+LINKED = "linked words"
+LEAST_COST = 0.1  # of a tag, unless marked pages ask for more
+LEAD = 0.5  # share of its words by which an article has to win while weights are learned
+# Scripts that part no words by spaces; two of their characters count as a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]")
 
 
 @dataclass
 class Page:
-    """A page as tags and texts in order, without elements that are no content."""
+    """A page as tags and texts in order.  Parts that are not shown are blank."""
 
-    tags: list[str] = field(default_factory=list)  # "" for a text
+    tags: list[str] = field(default_factory=list)  # "" for a text, LINKED for one in a link; end tags begin with "/"
     texts: list[str] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
+    asides: list[tuple[int, int]] = field(default_factory=list)  # where elements begin and end that say they are no content
 
 
 def _is_boilerplate(name: str) -> bool:
@@ -107,11 +112,8 @@ def _innermost(tags: list[str], tag: str) -> int | None:
     return None
 
 
-def read_page(html: str, everything: bool = False) -> Page:
-    """Take a page apart.  ``everything`` keeps menus, footers and the like.
-
-    Whatever its name, an element around the page's longest article is kept.
-    """
+def read_page(html: str) -> Page:
+    """Take a page apart.  Whatever its name, an element around the page's longest article is no aside."""
     page, block = Page(), 0
     open_tags: list[str] = []
     begins: list[tuple[int, int, str]] = []  # for each open element its place in the page, the characters before it, and why it is left out
@@ -141,7 +143,7 @@ def read_page(html: str, everything: bool = False) -> Page:
             if token["text"]:
                 if open_tags and open_tags[-1] == "head" and token["text"].strip():
                     end(len(open_tags) - 1)
-                add("", token["text"])
+                add(LINKED if counts["a"] else "", unescape(token["text"]))
                 length += len(token["text"])
             continue
         if tag not in INLINE:
@@ -150,7 +152,7 @@ def read_page(html: str, everything: bool = False) -> Page:
             place = _innermost(open_tags, tag) if counts[tag] else None
             if place is not None and (tag not in _ALONE or INLINE.issuperset(open_tags[place + 1 :])):
                 end(place + 1)
-            add(tag, "")
+            add("/" + tag, "")
             if place is not None:
                 end(place, place + 1)
             continue
@@ -164,81 +166,129 @@ def read_page(html: str, everything: bool = False) -> Page:
             hidden, named = _judge(token["attributes"]) if token["attributes"] else (False, False)
             inside = any(counts[mark] for mark in ARTICLE)
             no_content = tag in BOILERPLATE or (tag == "header" and not inside) or (named and tag not in HEADINGS and tag not in ARTICLE)
-            reason = "hidden" if hidden or tag == "head" else "no content" if no_content and not everything else ""
+            reason = "hidden" if hidden or tag == "head" else "no content" if no_content else ""
             open_tags.append(tag)
             begins.append((len(page.tags), length, reason))
             counts[tag] += 1
         add(tag, " " if tag == "br" else "")
     end(0)
-    return _without(page, [(first, last) for first, last, reason in cuts if reason == "hidden" or not first < core < last])
+    at = 0
+    for first, last, reason in sorted(cuts):
+        if reason == "hidden":
+            for i in range(max(at, first), last):
+                page.tags[i] = page.texts[i] = ""
+            at = max(at, last)
+        elif not first < core < last:
+            page.asides.append((first, last))
+    return page
+
+
+def blocks_of(page: Page, kept: Iterable[int] | None = None) -> str:
+    """The text of the ``kept`` tokens, or of all: a line per block, an empty line between them."""
+    parts: dict[int, list[str]] = {}
+    for i in range(len(page.texts)) if kept is None else kept:
+        if page.texts[i]:
+            parts.setdefault(page.blocks[i], []).append(page.texts[i])
+    lines = (" ".join("".join(p).split()) for p in parts.values())
+    return "\n\n".join(line for line in lines if line)
 
 
-def _without(page: Page, cuts: list[tuple[int, int]]) -> Page:
-    """The page without the tokens of ``cuts``, which can overlap."""
-    kept, at = Page(), 0
-    for first, last in [*sorted(cuts), (len(page.tags), len(page.tags))]:
-        if first > at:
-            kept.tags += page.tags[at:first]
-            kept.texts += [unescape(text) for text in page.texts[at:first]]
-            kept.blocks += page.blocks[at:first]
-        at = max(at, last)
-    return kept
+def amounts_of(page: Page) -> np.ndarray:
+    """How often each token counts its weight: a text by its words, a tag once."""
+    return np.array([len(t.split()) + (0 if t.isascii() else len(_UNSPACED.findall(t)) // 2) if tag in ("", LINKED) else 1
+                     for tag, t in zip(page.tags, page.texts)], float)
 
 
-def blocks_of(page: Page, first: int = 0, last: int | None = None) -> str:
-    """The text of tokens ``first`` to ``last``: a line per block, an empty line between them."""
-    parts: dict[int, list[str]] = {}
-    for block, text in zip(page.blocks[first:last], page.texts[first:last]):
-        if text:
-            parts.setdefault(block, []).append(text)
-    lines = (" ".join("".join(p).split()) for p in parts.values())
-    return "\n\n".join(line for line in lines if line)
+def best_run(scores: np.ndarray) -> tuple[int, int]:
+    """Begin and end of the run with the highest sum, the first of equal ones; empty if no score is positive."""
+    sums = np.append(0.0, np.cumsum(scores))
+    lowest = np.minimum.accumulate(sums)
+    last = int(np.argmax(sums - lowest))
+    return int(np.argmax(sums == lowest[last])), last
 
 
 def main_text(html: str, costs: dict[str, float]) -> str:
-    """The text of the run of tokens with the highest sum; of equal runs, the first and longest."""
+    """The text of the best run of a page, without the asides in it.
+
+    A run that consists mostly of asides, such as a long list of comments, gives
+    way to the best one of the page without them.
+    """
     page = read_page(html)
-    best, span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (tag, text) in enumerate(zip(page.tags, page.texts)):
-        total += -costs.get(tag, LEAST_COST) if tag else len(text.split())
-        if total <= 0:
-            total, start = 0.0, i + 1
-        elif total >= best and not tag:
-            best, span = total, (start, i + 1)
-    return blocks_of(page, *span)
-
-
-def tag_costs(pages: DataFrame) -> dict[str, float]:
-    """The cost of every tag, from its log-odds to be outside the article, over all pages that mark exactly one.
-
-    Pages are read as the search reads them, so that links and lists in menus that
-    are left out anyway say nothing about those in articles.  Only shares count: more
-    pages of the same kind give the same costs.
+    amounts, is_text = amounts_of(page), np.array([tag in ("", LINKED) for tag in page.tags], bool)
+    weights = {"": 1.0, LINKED: 1 - costs.get(LINKED, 0.0)}
+    scores = amounts * [weights[tag] if tag in weights else -costs.get(tag, LEAST_COST) for tag in page.tags]
+    aside = np.zeros(len(scores), bool)
+    for first, last in page.asides:
+        aside[first:last] = True
+    first, last = best_run(scores)
+    words = (amounts * is_text)[first:last]
+    if words[aside[first:last]].sum() * 2 > words.sum():
+        first, last = best_run(np.where(aside, 0.0, scores))
+    return blocks_of(page, (first + np.flatnonzero(~aside[first:last])).tolist())
+
+
+def learn_costs(pages: Iterable[str], rounds: int = 20) -> dict[str, float]:
+    """The cost of every tag, and what a word counts less in a link, from pages that mark their article.
+
+    Pages are scanned with a handicap for their article: words outside it count
+    more, those inside less.  Where another run still wins, the weights that tell the two runs apart
+    change just enough for the article to draw level, each by the share of its
+    tag that is outside articles: a tag seen only within them stays cheap.
     """
+    known = [LINKED, *sorted(KNOWN), *("/" + tag for tag in sorted(KNOWN))]
+    place = {name: i for i, name in enumerate(known)}
+    examples, within, seen = [], np.zeros(len(known)), np.zeros(len(known))
+    for html in dict.fromkeys(pages):
+        page = read_page(html)
+        marks = [i for i, tag in enumerate(page.tags) if tag in ARTICLE]
+        if len(marks) != 1:
+            continue
+        ends = [i for i, tag in enumerate(page.tags) if tag == "/" + page.tags[marks[0]]]
+        amounts, is_text = amounts_of(page), np.array([tag in ("", LINKED) for tag in page.tags], bool)
+        inside = np.zeros(len(amounts), bool)
+        inside[marks[0] : ends[-1] if ends else None] = True
+        spoken = np.flatnonzero(inside & is_text & (amounts > 0))
+        if len(spoken):
+            words = amounts * is_text * np.where(inside, 1 - LEAD, 1 + LEAD)
+            names, amounts = np.array([place.get(tag, 0) for tag in page.tags]), amounts * [tag in place for tag in page.tags]
+            within += np.bincount(names, amounts * inside, len(known))
+            seen += np.bincount(names, amounts, len(known))
+            examples.append((names, amounts, words, (int(spoken[0]), int(spoken[-1]) + 1)))
+    least = np.append(0.0, np.full(len(known) - 1, LEAST_COST))
+    most = np.append(1.0, np.full(len(known) - 1, np.inf))
+    costs, outside = least.copy(), 1 - within / np.maximum(seen, 1)
+    for _ in range(rounds):
+        settled = True
+        for names, amounts, words, article in examples:
+            scores = words - costs[names] * amounts
+            run = best_run(scores)
+            behind = scores[slice(*run)].sum() - scores[slice(*article)].sum()
+            if behind <= 1e-6:
+                continue
+            differ = sum(sign * np.bincount(names[slice(*r)], amounts[slice(*r)], len(known)) for sign, r in ((1, run), (-1, article)))
+            change = differ * outside
+            if change.any():
+                costs = np.clip(costs + behind / (differ @ change) * change, least, most)
+                settled = False
+        if settled:
+            break
+    return dict(zip(known, costs.tolist()))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        within, without = Counter(), Counter()
-        for batch in batches:
-            for html in batch["html"].dropna():
-                low = html.lower()
-                marks = [m for m in ARTICLE if low.count(f"<{m}") == 1]
-                if not marks:
-                    continue
-                tags = read_page(html).tags
-                mark = marks[0]
-                if mark not in tags:
-                    continue
-                first = tags.index(mark)
-                last = next((i for i in range(len(tags) - 1, first, -1) if tags[i] == mark), len(tags))
-                within.update(tags[first + 1 : last])
-                without.update(tags[:first] + tags[last + 1 :])
-        known = (within.keys() | without.keys()) & KNOWN
-        yield pd.DataFrame([(t, within[t], without[t]) for t in known], columns=["tag", "within", "without"])
-
-    sums = (pages.select("html").mapInPandas(count, "tag string, within long, without long")
-            .groupBy("tag").agg(F.sum("within"), F.sum("without")).collect())  # a row for each tag of HTML at most
-    shares = {tag: outside / (inside + outside) for tag, inside, outside in sums}
-    return {tag: LEAST_COST + max(0.0, math.log((share + DOUBT) / (1 - share + DOUBT))) for tag, share in shares.items()}
+
+def tag_costs(pages: DataFrame, sample: int = 1000, longest: int = 50_000) -> dict[str, float]:
+    """:func:`learn_costs` from at most ``sample`` pages of up to ``longest`` characters that mark one article.
+
+    The pages with the lowest hashes are taken, so that reruns agree.
+    """
+    marked = [F.size(F.split(F.lower("html"), f"<{tag}[\\s>]")) == 2 for tag in ARTICLE]
+    chosen = (pages.select("html").where((F.length("html") <= longest) & (marked[0] | marked[1]))
+              .orderBy(F.xxhash64("html"), "html").limit(sample))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        costs = learn_costs(html for batch in batches for html in batch["html"])
+        yield pd.DataFrame(costs.items(), columns=["tag", "cost"])
+
+    return dict(map(tuple, chosen.coalesce(1).mapInPandas(learn, "tag string, cost double").collect()))  # a row for each tag of HTML
 
 
 KNOWN = VOID | INLINE | BOILERPLATE | frozenset("""address blockquote caption center dd details div dl dt fieldset figcaption figure h1

@@ -85,7 +85,7 @@ def derivatives(data: bytes) -> list[tuple]:
     payload_digest = field(source, "WARC-Payload-Digest") or sha1(body)
     about = {"warc": source, "status": status, "http": headers, "payload_digest": payload_digest,
              "block_digest": field(source, "WARC-Block-Digest") or sha1(block), "complete": len(block) == int(length)}
-    text = blocks_of(read_page(body_text(headers, body), everything=True))
+    text = blocks_of(read_page(body_text(headers, body)))
     rows = []
     for kind, content_type, content in (("metadata", "application/json", json.dumps(about, ensure_ascii=False)), ("conversion", "text/plain", text)):
         own_id, digest, made = record(kind, source, content_type, content.encode("utf-8", "replace"))
