@@ -238,7 +238,7 @@ def learn_costs(pages: Iterable[str], rounds: int = 20) -> dict[str, float]:
     known = [LINKED, *sorted(KNOWN), *("/" + tag for tag in sorted(KNOWN))]
     place = {name: i for i, name in enumerate(known)}
     examples, within, seen = [], np.zeros(len(known)), np.zeros(len(known))
-    for html in dict.fromkeys(pages):
+    for html in sorted(set(pages)):
         page = read_page(html)
         marks = [i for i, tag in enumerate(page.tags) if tag in ARTICLE]
         if len(marks) != 1:
@@ -276,13 +276,16 @@ def learn_costs(pages: Iterable[str], rounds: int = 20) -> dict[str, float]:
 
 
 def tag_costs(pages: DataFrame, sample: int = 1000, longest: int = 50_000) -> dict[str, float]:
-    """:func:`learn_costs` from at most ``sample`` pages of up to ``longest`` characters that mark one article.
+    """:func:`learn_costs` from ``sample`` different pages of up to ``longest`` characters that mark one article.
 
-    The pages with the lowest hashes are taken, so that reruns agree.
+    The pages with the lowest hashes are taken, so that reruns agree.  Without
+    any marked page there are no costs.
     """
     marked = [F.size(F.split(F.lower("html"), f"<{tag}[\\s>]")) == 2 for tag in ARTICLE]
-    chosen = (pages.select("html").where((F.length("html") <= longest) & (marked[0] | marked[1]))
-              .orderBy(F.xxhash64("html"), "html").limit(sample))
+    rows = pages.select("html", F.xxhash64("html").alias("hash")).where((F.length("html") <= longest) & (marked[0] | marked[1]))
+    # Only hashes are sorted; the pages themselves are read again, and no more than are wanted move.
+    last = rows.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    chosen = rows.where(F.col("hash") <= F.lit(last).cast("long")).select("html").distinct()
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         costs = learn_costs(html for batch in batches for html in batch["html"])
