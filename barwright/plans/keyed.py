@@ -44,7 +44,7 @@ def feed_record_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
 FEED_CTE_BODY = r"""
 msgs AS (SELECT DISTINCT msg_id, channel, received_at, payload FROM feed_messages),
 valid AS (
-  SELECT *, json_valid(payload) AS ok, json_type(payload) = 'ARRAY' AS is_array FROM msgs
+  SELECT *, json_valid(payload) AND json_type(payload) IN ('ARRAY', 'OBJECT') AS ok, json_type(payload) = 'ARRAY' AS is_array FROM msgs
 ),
 arrays AS (
   SELECT msg_id, received_at, payload, json_array_length(payload)::BIGINT AS n

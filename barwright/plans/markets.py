@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.functions.resolution import LABELS
+from barwright.operators import arbitrage
 from barwright.operators import premium as pm
 from barwright.operators import resample as rs
 from barwright.operators import ticks as tk
@@ -147,6 +148,37 @@ def tick_premium_index(spark: SparkSession, data_dir: str, resolution: str = "5M
 TICK_PREMIUM_SQL = _premium_sql(f"{TICK_BARS_CTE}, {resample_cte('bars', 'tick_bars', '5Min')}", "bars")
 
 
+def arbitrage_windows(spark: SparkSession, data_dir: str, least: float = 0.1) -> DataFrame:
+    """Stretches of trades in which a perpetual is ``least`` percent or more away from its spot."""
+    premiums = arbitrage.trade_premiums(load_current_ticks(spark, data_dir), pair_candidates(spark, data_dir).where("exact_match"))
+    return arbitrage.arbitrage_windows(premiums, least)
+
+
+ARBITRAGE_WINDOWS_SQL = f"""WITH {CURRENT_TICKS_CTE}, {PAIRS_CTE},
+exact AS (SELECT DISTINCT spot_instrument, futures_instrument FROM pairs WHERE exact_match),
+spots AS (
+  SELECT instrument, ts, price FROM current_ticks WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY instrument, ts ORDER BY trade_id DESC) = 1
+),
+perpetuals AS (SELECT e.*, t.trade_id, t.ts, t.price, t.size FROM exact e JOIN current_ticks t ON t.instrument = e.futures_instrument),
+judged AS (
+  SELECT p.*, CASE WHEN s.price > 0 AND p.ts - s.ts <= INTERVAL 60 SECONDS THEN (p.price - s.price) / s.price * 100 END AS premium
+  FROM perpetuals p ASOF LEFT JOIN spots s ON s.instrument = p.spot_instrument AND p.ts >= s.ts
+),
+sided AS (
+  SELECT *, CASE WHEN premium >= 0.1 THEN 'premium' WHEN premium <= -0.1 THEN 'discount' ELSE 'none' END AS side FROM judged
+),
+turns AS (
+  SELECT *, side IS DISTINCT FROM lag(side) OVER (PARTITION BY spot_instrument, futures_instrument ORDER BY ts, trade_id) AS turn FROM sided
+),
+runs AS (
+  SELECT *, count(*) FILTER (turn) OVER (PARTITION BY spot_instrument, futures_instrument ORDER BY ts, trade_id) AS run FROM turns
+)
+SELECT spot_instrument, futures_instrument, arg_min(trade_id, (ts, trade_id)) AS first_trade_id, min(ts) AS start_ts, max(ts) AS end_ts,
+       side, count(*) AS trades, sum(size) AS volume, arg_max(premium, abs(premium)) AS peak
+FROM runs WHERE side <> 'none' GROUP BY spot_instrument, futures_instrument, run, side"""
+
+
 def premium_index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the premium index per valid pair at every resolution: level, spread and extremes."""
     return pm.premium_stats(premium_index_all_resolutions(spark, data_dir))

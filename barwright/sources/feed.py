@@ -31,8 +31,9 @@ def decode_feed(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     m = distinct_messages(messages)
     payload = F.col("payload")
-    valid = F.get_json_object(payload, "$").isNotNull()
-    is_array = F.ltrim(payload).startswith("[")
+    begins = F.substring(F.ltrim(payload, F.lit(" \t\n\r")), 1, 1)
+    valid = F.get_json_object(payload, "$").isNotNull() & begins.isin("[", "{")
+    is_array = begins == "["
     recs = F.when(valid & is_array, F.from_json(payload, f"array<{_RECORD}>")).when(
         valid, F.array(F.from_json(payload, _RECORD)))
     parsed = m.withColumn("_recs", recs)
@@ -44,12 +45,13 @@ def decode_feed(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     def num(field: str, type_name: str):
         return F.trim(F.col(f"r.{field}")).try_cast(type_name)
 
+    whole = num("Trades", "decimal(38,9)")  # a count can be written as 12.0
     typed = exploded.select(
         "msg_id", F.col("seq").cast("int"), "received_at",
         num("Instrument", "bigint").alias("instrument"),
         wall_clock(F.col("r.Epoch")).alias("epoch"),
         *[num(f, "double").alias(f.lower()) for f in ["Open", "High", "Low", "Close", "Volume"]],
-        num("Trades", "bigint").alias("trades"),
+        F.coalesce(num("Trades", "bigint"), F.when(whole == F.floor(whole), whole.try_cast("bigint"))).alias("trades"),
     )
     bad_recs = typed.where(F.col("instrument").isNull() | F.col("epoch").isNull()).select(
         "msg_id", "seq", F.when(F.col("instrument").isNull(), F.lit("bad_instrument"))
