@@ -102,15 +102,15 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0
     size = F.coalesce(F.regexp_count("d.text", F.lit(WORD)), F.lit(0)).cast("long")
     joined = docs.alias("d").join(
         shares.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (size == F.col("m.size")))
-    whole = F.when(F.col("m.size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("m.size"))).cast("int")
-    part = F.when(F.col("m.size") > 0, F.col("taken") % F.col("m.size")).otherwise(0).cast("int")
+    size, taken = F.col("m.size"), F.col("m.taken")
+    whole = F.when(size == 0, 1).otherwise(F.floor(taken / size)).cast("int")
+    part = F.when(size > 0, taken % size).otherwise(0).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    rows = joined.select(*own, F.explode(copies).alias("_words_of_part"))
+    # The documents' own columns stay within one, so that their names meet no others.
+    rows = joined.select(F.struct(*own).alias("doc"), F.explode(copies).alias("part"))
     # Words and the white space before them, as many as were taken.
-    cut = F.concat_ws("", F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1,
-                                  F.greatest(F.col("_words_of_part"), F.lit(1))))
-    text = F.when(F.col("_words_of_part") > 0, cut).otherwise(F.col("text"))
-    changed = rows.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_words_of_part") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return changed.drop("_words_of_part")
+    cut = F.concat_ws("", F.slice(F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1,
+                                  F.greatest(F.col("part"), F.lit(1))))
+    changed = {"text": cut, "n_chars": F.char_length(cut).cast("long")}
+    return rows.select(*[F.when(F.col("part") > 0, changed[c]).otherwise(F.col(f"doc.`{c}`")).alias(c) if c in changed else F.col(f"doc.`{c}`")
+                         for c in docs.columns])

@@ -41,20 +41,44 @@ def sha1(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def body_text(fields: list[tuple[str, str]], body: bytes) -> str:
-    """An HTTP body as text, without its transfer and content encodings.  Damaged parts are skipped."""
-    if "chunked" in (field(fields, "Transfer-Encoding") or "").lower():
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body without its transfer chunks.  Archives often keep the header of chunked bodies but join their chunks: these stay."""
+    parts, at = [], 0
+    while m := _CHUNK.match(body, at):
+        end = m.end() + int(m[1], 16)
+        if not parts and body[end : end + 2] not in (b"\r\n", b""):
+            return body
+        parts.append(body[m.end() : end])
+        at = end + 2 if end > m.end() else len(body)
+    return b"".join(parts) if parts else body
+
+
+def inflated(body: bytes, encoding: str) -> bytes:
+    """A compressed body: gzip of any number of members, or deflate with or without a header.  Damaged parts are skipped."""
+    for form in (47, -15) if encoding == "deflate" else (47,):
         parts, rest = [], body
-        while m := re.match(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n", rest):
-            size = int(m[1], 16)
-            parts.append(rest[m.end() : m.end() + size])
-            rest = rest[m.end() + size + 2 :] if size else b""
-        body = b"".join(parts)
-    if (field(fields, "Content-Encoding") or "").lower() in ("gzip", "x-gzip", "deflate"):
         try:
-            body = zlib.decompressobj(47).decompress(body)
+            while rest:
+                stream = zlib.decompressobj(form)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
         except zlib.error:
-            body = b""
+            pass
+        if parts:
+            return b"".join(parts)
+    return b""
+
+
+def body_text(fields: list[tuple[str, str]], body: bytes) -> str:
+    """An HTTP body as text, without its transfer and content encodings."""
+    if "chunked" in (field(fields, "Transfer-Encoding") or "").lower():
+        body = unchunked(body)
+    encoding = (field(fields, "Content-Encoding") or "").lower()
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        body = inflated(body, encoding)
     charset = re.search(r"charset=[\"']?([\w-]+)", field(fields, "Content-Type") or "")
     try:
         return body.decode(charset[1] if charset else "utf-8", "replace")
@@ -62,10 +86,10 @@ def body_text(fields: list[tuple[str, str]], body: bytes) -> str:
         return body.decode("utf-8", "replace")
 
 
-def record(kind: str, source: list[tuple[str, str]], content_type: str, block: bytes) -> tuple[str, str, bytes]:
-    """Id, block digest and bytes of a record about the one with the header ``source``."""
+def record(kind: str, source: list[tuple[str, str]], name: str, content_type: str, block: bytes) -> tuple[str, str, bytes]:
+    """Id, block digest and bytes of a record about the one with the header ``source``; the id follows from ``name``."""
     origin = field(source, "WARC-Record-ID") or ""
-    own_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {origin}')}>"
+    own_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {name}')}>"
     digest = sha1(block)
     fields = [("WARC-Type", kind), ("WARC-Record-ID", own_id), ("WARC-Refers-To", origin),
               ("WARC-Target-URI", field(source, "WARC-Target-URI")), ("WARC-Date", field(source, "WARC-Date")),
@@ -86,9 +110,11 @@ def derivatives(data: bytes) -> list[tuple]:
     about = {"warc": source, "status": status, "http": headers, "payload_digest": payload_digest,
              "block_digest": field(source, "WARC-Block-Digest") or sha1(block), "complete": len(block) == int(length)}
     text = blocks_of(read_page(body_text(headers, body)))
+    # Responses without an id are told apart by all they hold.
+    name = field(source, "WARC-Record-ID") or sha1(data)
     rows = []
     for kind, content_type, content in (("metadata", "application/json", json.dumps(about, ensure_ascii=False)), ("conversion", "text/plain", text)):
-        own_id, digest, made = record(kind, source, content_type, content.encode("utf-8", "replace"))
+        own_id, digest, made = record(kind, source, name, content_type, content.encode("utf-8", "replace"))
         rows.append((kind, own_id, field(source, "WARC-Record-ID"), field(source, "WARC-Target-URI"), field(source, "WARC-Date"),
                      digest, payload_digest, content, made))
     return rows

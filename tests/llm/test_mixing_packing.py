@@ -77,3 +77,11 @@ def test_pieces_hold_the_tokens_of_the_text(spark):
     for parts in sequences.values():
         assert sum(n for _, n, _ in parts) == parts[0][2] <= 512
     assert packing.pack(docs_table(spark, texts).limit(0), TOKENIZER).count() == 0
+
+
+def test_mixed_documents_keep_columns_with_any_name(spark):
+    docs = docs_table(spark, ["a b c", "d e", None]).selectExpr("*", "7 AS taken", "8 AS size", "9 AS part", "10 AS doc", "11 AS _words_of_part")
+    mixed = mixing.mixed_documents(docs, mixing.cyclic_weights(docs))
+    assert mixed.columns == docs.columns and mixed.count() >= 3
+    assert mixed.select("taken", "size", "part", "doc", "_words_of_part").distinct().collect() == [(7, 8, 9, 10, 11)]
+    assert mixed.limit(0).count() == mixing.mixed_documents(docs.limit(0), mixing.cyclic_weights(docs.limit(0))).count() == 0
