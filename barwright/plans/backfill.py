@@ -12,6 +12,7 @@ from barwright.plans.sql_parts import CURRENT_BARS_CTE
 from barwright.schemas import OHLCVT_KEY
 from barwright.session import new_run_dir
 from barwright.sinks.keyed_table import KeyedTable
+from barwright.sinks.marked_archive import MarkedArchive
 from barwright.sources import backfill as bf
 from barwright.sources.archive_files import read_lines
 from barwright.sources.tables import read_table
@@ -244,17 +245,6 @@ SELECT c.* FROM current_bars c LEFT JOIN marks m USING (instrument)
 WHERE m.mark IS NULL OR c.epoch > m.mark"""
 
 
-def sync_archive(spark: SparkSession, archive: KeyedTable, stored: DataFrame, marks_path: str) -> DataFrame:
-    """Append stored bars newer than the archive's mark per instrument; record the new marks.
-
-    Returns the appended rows.  Running it again right away appends nothing.
-    """
-    new_rows = scans.newer_than_marks(stored, archive.read()).withColumn("origin", F.lit("stored")).checkpoint()
-    archive.append(new_rows)
-    scans.high_water_marks(archive.read()).write.mode("overwrite").parquet(marks_path)
-    return new_rows
-
-
 def incremental_bar_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Bring an archive of bars up to date from the stored bars; return the archive after the run.
 
@@ -262,11 +252,10 @@ def incremental_bar_sync(spark: SparkSession, data_dir: str, root: str | None =
     newer than the archive's mark per instrument and records the new marks.
     """
     root = root or new_run_dir(spark, "sync")
-    archive = KeyedTable(spark, f"{root}/archive", OHLCVT_KEY)
+    archive = MarkedArchive(spark, root)
     archive.create(archive_rows(load_normalised(spark, data_dir)).withColumn("origin", F.lit("backfill")))
-    stored = load_current_bars(spark, data_dir).select(*BAR_COLUMNS)
-    sync_archive(spark, archive, stored, f"{root}/marks")
-    return archive.read().select(*BAR_COLUMNS, "origin")
+    archive.sync(load_current_bars(spark, data_dir).select(*BAR_COLUMNS, F.lit("stored").alias("origin")))
+    return archive.bars.read().select(*BAR_COLUMNS, "origin")
 
 
 INCREMENTAL_SYNC_SQL = f"""WITH {BACKFILL_LINES_CTE}, {CURRENT_BARS_CTE},

@@ -67,28 +67,23 @@ touched_bars AS (SELECT * FROM final_bars WHERE instrument IN (SELECT instrument
 )
 
 
-class Subscription:
-    """Hands each message of a stream to ``callback(messages, batch_id)`` once.
-
-    A log of handed-over message ids keeps later replays of a message away
-    from the callback.  A batch re-run after a failure hands over the same
-    messages with the same batch id, so a callback that writes by batch id
-    takes effect exactly once.
+def subscribe(stream: DataFrame, callback, checkpoint: str, remember: str = "7 days") -> None:
+    """Hand each message of a stream to ``callback(messages, batch_id)`` once.
+
+    Copies of a message that arrive within ``remember`` of the first one are
+    left out, across restarts too; older ids are forgotten, so what is kept does not grow
+    with the feed.  No message is too late, since its arrival counts and not
+    ``received_at``.  A batch re-run after a failure hands over the same messages with the
+    same batch id, so a callback that writes by batch id takes effect exactly once.
     """
+    arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
 
-    def __init__(self, spark: SparkSession, callback, log_path: str):
-        self.spark = spark
-        self.callback = callback
-        self.log = KeyedTable(spark, log_path, ["msg_id"], time_col="received_at")
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        msgs = batch.drop("_arrived").checkpoint()
+        if not msgs.isEmpty():
+            callback(msgs, batch_id)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        msgs = fd.distinct_messages(batch)
-        if self.log.exists():
-            seen = self.log.read_touching(msgs.select("received_at")).select("msg_id", "batch_id")
-            msgs = msgs.join(seen.where(F.col("batch_id") != batch_id).select("msg_id"), "msg_id", "left_anti")
-        msgs = msgs.checkpoint()
-        self.callback(msgs, batch_id)
-        self.log.upsert(msgs.select("msg_id", "received_at", F.lit(batch_id).cast("bigint").alias("batch_id")))
+    run_until_caught_up(arrived.dropDuplicatesWithinWatermark(["msg_id"]), hand_over, checkpoint)
 
 
 def message_summary(msgs: DataFrame) -> DataFrame:
@@ -110,8 +105,7 @@ def bar_change_subscription(spark: SparkSession, data_dir: str, root: str | None
     def record(msgs: DataFrame, batch_id: int) -> None:
         message_summary(msgs).write.mode("overwrite").parquet(f"{handled}/batch_id={batch_id}")
 
-    run_until_caught_up(stream_table(spark, data_dir, "feed_messages"),
-                        Subscription(spark, record, f"{root}/delivered"), f"{root}/checkpoint")
+    subscribe(stream_table(spark, data_dir, "feed_messages"), record, f"{root}/checkpoint")
     schema = "msg_id bigint, channel string, received_at timestamp_ntz, records int"
     if not KeyedTable(spark, handled, ["msg_id"]).exists():
         return spark.createDataFrame([], schema)

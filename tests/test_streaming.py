@@ -1,6 +1,7 @@
 """Streams fed from landing folders that the tests fill file by file."""
 
 import os
+import time
 
 import pytest
 
@@ -86,12 +87,24 @@ def test_subscription_hands_each_message_once(spark, scratch):
 
     for k in (1, 4):
         release(k)
-        jobs.run_until_caught_up(stream_table(spark, live, "feed_messages", 1),
-                                 jobs.Subscription(spark, callback, f"{root}/log"), f"{root}/ck")
+        jobs.subscribe(stream_table(spark, live, "feed_messages", 1), callback, f"{root}/ck")
     distinct = read_table(spark, data_dir("sf0.001"), "feed_messages").select("msg_id").distinct().count()
     assert len(seen) == len(set(seen)) == distinct
 
 
+def test_subscription_forgets_old_messages(spark, scratch):
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    seen, kept = [], []
+    for ids in ([1, 2, 2, 3], [3, 4], [5], [6]):
+        spark.createDataFrame([(i,) for i in ids], "msg_id long").coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("msg_id long").parquet(landing)
+        jobs.subscribe(stream, lambda msgs, _: seen.extend(r["msg_id"] for r in msgs.collect()), checkpoint, remember="5 seconds")
+        kept.append(spark.read.format("statestore").load(checkpoint).count())
+        time.sleep(11 if len(kept) == 2 else 0)
+    # Ids are kept for up to twice the time, and go with the run after the one that moved time on.
+    assert sorted(seen) == [1, 2, 3, 4, 5, 6] and kept[-1] == 2
+
+
 def test_tick_stream_with_restart_matches_batch(spark, scratch):
     live, release = staged(spark, scratch, "ticks", [], 5, 2)
     root = os.path.join(scratch, "ticks")
