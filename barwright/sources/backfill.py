@@ -30,8 +30,8 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    pos = F.array_position(F.col("_names"), name)
-    return F.when(pos > 0, F.trim(F.element_at(F.col("_fields"), pos.cast("int"))))
+    # NULL for a line that is too short: Spark may read its fields before it filters such lines out.
+    return F.trim(F.get("_fields", (F.array_position("_names", name) - 1).cast("int")))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
