@@ -21,3 +21,8 @@ def truncated_lines(spark, scratch):
 def test_truncated_lines_do_not_stop_a_bulk_load(spark, truncated_lines):
     loaded = backfill.backfill_bulk_load(spark, truncated_lines).collect()
     assert [(r["instrument"], r["epoch"].minute, r["close"]) for r in loaded] == [(1, 3, 1.0)]
+
+
+def test_truncated_lines_do_not_stop_a_scan(spark, truncated_lines):
+    newer = backfill.incremental_bar_scan(spark, truncated_lines).collect()
+    assert {(r["instrument"], r["epoch"].minute) for r in newer} == {(1, 5), (2, 0), (2, 5)}
