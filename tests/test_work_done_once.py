@@ -20,7 +20,7 @@ def kept(monkeypatch):
     return found
 
 
-@pytest.mark.parametrize("job", ["request_driven_refresh", "request_queue_run"])
+@pytest.mark.parametrize("job", ["request_driven_refresh", "request_queue_run", "run_request_dispatch"])
 def test_decompositions_go_straight_to_their_table(spark, scratch, kept, job):
     # Bars and a request made up for the test.
     at = [datetime(2024, 1, 1) + timedelta(minutes=i) for i in range(60)]
