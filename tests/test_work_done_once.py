@@ -5,6 +5,7 @@ import pytest
 from barwright.plans import refresh
 from barwright.schemas import MINUTE_BARS, RUN_REQUESTS
 from barwright.sinks import keyed_table
+from tests.conftest import data_dir
 
 
 @pytest.fixture
@@ -31,3 +32,8 @@ def test_decompositions_go_straight_to_their_table(spark, scratch, kept, job):
     tables = refresh.series_tables(spark, f"{scratch}/out")
     assert tables["emd"].read().count() == tables["ffd"].read().count() > 0
     assert "epoch" in kept and "imf_0" not in kept
+
+
+def test_differences_go_straight_to_their_table(spark, scratch, kept):
+    refresh.universe_default_refresh(spark, data_dir("sf0.001"), root=scratch)
+    assert "epoch" in kept and "fdim" not in kept
