@@ -55,3 +55,7 @@ def test_scan_reads_only_needed_columns(spark):
             or "ReadSchema: struct<trade_id:bigint,instrument:bigint,ts:timestamp_ntz,price:double,size:double>" in p
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_all_levels_read_the_raw_bars_once(spark):
+    assert "FileScan" not in plan(bars.all_resolution_bars(spark, data_dir("sf0.001")))
