@@ -29,16 +29,18 @@ from barwright.session import ensure_checkpoint_dir
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long")
+ENCODED_WORDS = 4096  # words that the tokenizer is given at a time
 
 
 class WordCache:
     """Token ids of texts, remembering the ids of words.
 
     For tokenizers that ignore case and drop white space, and so never join words.
-    The memory is emptied when it holds about ``most_bytes``.
+    The memory is emptied when it holds about ``most_bytes``.  A worker keeps it after
+    its last task, beside whatever runs next.
     """
 
-    def __init__(self, path: str, most_bytes: int = 1 << 28):
+    def __init__(self, path: str, most_bytes: int = 1 << 26):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -55,8 +57,11 @@ class WordCache:
         stems = [w.rstrip(punctuation) for w in new]
         parts = [(stem, w[len(stem) :]) if stem.isalpha() else (w, "") for w, stem in zip(new, stems)]
         unseen = list({part for pair in parts for part in pair}.difference(self.known))
-        for part, encoded in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self._keep(part, array("I", encoded.ids).tobytes())
+        # An encoding takes far more memory than its ids.
+        for first in range(0, len(unseen), ENCODED_WORDS):
+            some = unseen[first : first + ENCODED_WORDS]
+            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self._keep(part, array("I", encoded.ids).tobytes())
         for word, (stem, marks) in zip(new, parts):
             if marks:
                 self._keep(word, self.known[stem] + self.known[marks])
@@ -162,7 +167,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_token:
             doc_ids = batch["doc_id"].astype("Int64").tolist()
             texts = pa.array(batch["text"], pa.large_string(), from_pandas=True)
             # A few megabytes at a time; a longer text comes alone.
-            part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) >> 23
+            part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) >> 22
             for first, last in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
                 for doc_id, encoded in zip(doc_ids[first:last], cache.encode(texts.slice(first, last - first))):
                     ids.append(doc_id)

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from barwright.llm import mixing, packing
@@ -79,6 +80,22 @@ def test_pieces_hold_the_tokens_of_the_text(spark):
     assert packing.pack(docs_table(spark, texts).limit(0), TOKENIZER).count() == 0
 
 
+@needs_tokenizer
+def test_new_words_reach_the_tokenizer_in_small_groups():
+    cache, groups = packing.WordCache(TOKENIZER), []
+    tokenizer = cache.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, words, **settings):
+            groups.append(len(words))
+            return tokenizer.encode_batch_fast(words, **settings)
+
+    cache.tokenizer = Counted()
+    text = " ".join(f"w{k}" for k in range(10_000))
+    assert cache.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(groups) >= 10_000 and max(groups) <= 4096
+
+
 def test_mixed_documents_keep_columns_with_any_name(spark):
     docs = docs_table(spark, ["a b c", "d e", None]).selectExpr("*", "7 AS taken", "8 AS size", "9 AS part", "10 AS doc", "11 AS _words_of_part")
     mixed = mixing.mixed_documents(docs, mixing.cyclic_weights(docs))
