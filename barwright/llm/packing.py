@@ -12,10 +12,9 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from string import punctuation
 
 import numpy as np
@@ -32,59 +31,78 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 ENCODED_WORDS = 4096  # words that the tokenizer is given at a time
 
 
+def taken(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``values`` from each of ``starts`` on, as many as ``sizes`` says, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - (ends - sizes), sizes) + np.arange(sizes.sum())]
+
+
+def without_marks(words: pa.Array) -> pa.Array:
+    """Each word as two: its letters and the marks behind them, or the whole word and nothing."""
+    stems = pc.utf8_rtrim(words, punctuation)
+    sizes = np.where(pc.utf8_is_alpha(stems), pc.binary_length(stems), pc.binary_length(words))
+    offsets = np.frombuffer(words.buffers()[1], np.int64)[words.offset :][: len(words) + 1]
+    cuts = np.append(np.column_stack([offsets[:-1], offsets[:-1] + sizes]), offsets[-1])
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+
+
 class WordCache:
     """Token ids of texts, remembering the ids of words.
 
     For tokenizers that ignore case and drop white space, and so never join words.
-    The memory is emptied when it holds about ``most_bytes``.  A worker keeps it after
-    its last task, beside whatever runs next.
+    Words are held as Arrow and NumPy arrays, which take far less memory than objects,
+    so that rare words are still known when they come again.  The memory is emptied when
+    it holds ``most_bytes``.  A worker keeps it after its last task, beside whatever runs next.
     """
 
-    def __init__(self, path: str, most_bytes: int = 1 << 26):
+    def __init__(self, path: str, most_bytes: int = 1 << 25):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_bytes = most_bytes
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self.held > self.most_bytes:
-            self.known.clear()
-            self.held = 0
-        new = [w for w in words if w not in self.known]
-        # Letters and the marks behind them have ids of their own, so "word", "word." and "word," take one look-up.
-        stems = [w.rstrip(punctuation) for w in new]
-        parts = [(stem, w[len(stem) :]) if stem.isalpha() else (w, "") for w, stem in zip(new, stems)]
-        unseen = list({part for pair in parts for part in pair}.difference(self.known))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids = np.empty(0, np.uint32)
+        self.sizes = np.empty(0, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, sizes = [self.ids], [self.sizes]
         # An encoding takes far more memory than its ids.
-        for first in range(0, len(unseen), ENCODED_WORDS):
-            some = unseen[first : first + ENCODED_WORDS]
-            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self._keep(part, array("I", encoded.ids).tobytes())
-        for word, (stem, marks) in zip(new, parts):
-            if marks:
-                self._keep(word, self.known[stem] + self.known[marks])
-        return [self.known[w] for w in words]
-
-    def _keep(self, word: str, ids: bytes) -> None:
-        self.known[word] = ids
-        self.held += len(word) + len(ids) + 200
+        for first in range(0, len(words), ENCODED_WORDS):
+            some = words.slice(first, ENCODED_WORDS).to_pylist()
+            found = [encoded.ids for encoded in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        self.known = pa.concat_arrays([self.known, words])
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+
+    def _ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        if self.known.nbytes + self.ids.nbytes + self.sizes.nbytes > self.most_bytes:
+            self._forget()
+        # Letters and marks have ids of their own, so "word", "word." and "word," take one look-up.
+        parts = without_marks(words)
+        place = pc.index_in(parts, self.known)
+        new = parts.filter(pc.is_null(place)).dictionary_encode()
+        place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + new.indices.to_numpy()
+        self._learn(new.dictionary)
+        sizes = self.sizes[place]
+        return taken(self.ids, (np.cumsum(self.sizes) - self.sizes)[place], sizes), sizes.reshape(-1, 2).sum(axis=1)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as 32-bit numbers.  Missing texts count as empty."""
         words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
         ends = words.offsets.to_numpy()
         different = words.flatten().dictionary_encode()
-        ids = self._ids_of(different.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        ids = np.frombuffer(b"".join(ids), np.uint32)
-        place = different.indices.to_numpy()
+        ids, sizes = self._ids_of(different.dictionary)
         # Each word of the texts takes its run of ids.
+        place = different.indices.to_numpy()
         own = sizes[place]
-        until = np.cumsum(np.append(0, own))
-        found = ids[np.repeat((np.cumsum(sizes) - sizes)[place] - until[:-1], own) + np.arange(until[-1])]
-        return np.split(found, until[ends - ends[0]][1:-1])
+        found = taken(ids, (np.cumsum(sizes) - sizes)[place], own)
+        return np.split(found, np.append(0, np.cumsum(own))[ends - ends[0]][1:-1])
 
 
 @lru_cache(maxsize=1)

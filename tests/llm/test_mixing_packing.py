@@ -96,6 +96,22 @@ def test_new_words_reach_the_tokenizer_in_small_groups():
     assert sum(groups) >= 10_000 and max(groups) <= 4096
 
 
+@needs_tokenizer
+def test_rare_words_are_tokenized_once():
+    cache, groups = packing.WordCache(TOKENIZER), []
+    tokenizer = cache.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, words, **settings):
+            groups.append(len(words))
+            return tokenizer.encode_batch_fast(words, **settings)
+
+    cache.tokenizer = Counted()
+    texts = [pa.array([" ".join(f"w{k}" for k in range(first, first + 100_000))]) for first in range(0, 400_000, 100_000)]
+    found = [cache.encode(text)[0].tolist() for text in [*texts, *texts]]
+    assert found[:4] == found[4:] and sum(groups) <= 400_001
+
+
 def test_mixed_documents_keep_columns_with_any_name(spark):
     docs = docs_table(spark, ["a b c", "d e", None]).selectExpr("*", "7 AS taken", "8 AS size", "9 AS part", "10 AS doc", "11 AS _words_of_part")
     mixed = mixing.mixed_documents(docs, mixing.cyclic_weights(docs))
