@@ -1,9 +1,12 @@
+import os
+import time
 from datetime import datetime, timedelta
 
 import pytest
 
 from barwright.plans import refresh
 from barwright.schemas import MINUTE_BARS, RUN_REQUESTS
+from barwright.session import used_shuffles_removed
 from barwright.sinks import keyed_table
 from tests.conftest import data_dir
 
@@ -34,6 +37,35 @@ def test_decompositions_go_straight_to_their_table(spark, scratch, kept, job):
     assert "epoch" in kept and "imf_0" not in kept
 
 
+@pytest.mark.parametrize("job", ["run_request_dispatch"])
+def test_only_the_close_is_left_beside_the_tables_while_decompositions_are_written(spark, scratch, monkeypatch, job):
+    left, folders, decompose = [], [], refresh.modes.decompose
+    monkeypatch.setattr(refresh, "new_run_dir", lambda spark, label: folders.append(f"{scratch}/{label}") or folders[-1])
+
+    def noted(df, **settings):
+        left.extend(set(spark.read.parquet(f).columns) & {"open", "close"} for f in folders if os.path.exists(f))
+        return decompose(df, **settings)
+
+    monkeypatch.setattr(refresh.modes, "decompose", noted)
+    getattr(refresh, job)(spark, data_dir("sf0.001"), f"{scratch}/out")
+    assert left == [{"close"}] and not any(map(os.path.exists, folders))
+
+
+def test_shuffled_rows_leave_the_disk_with_their_query(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffled()
+    with used_shuffles_removed(spark):
+        assert spark.range(1000).repartition(7).groupBy("id").count().checkpoint().count() == 1000
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_differences_go_straight_to_their_table(spark, scratch, kept):
     refresh.universe_default_refresh(spark, data_dir("sf0.001"), root=scratch)
     assert "epoch" in kept and "fdim" not in kept
