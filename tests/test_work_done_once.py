@@ -37,7 +37,7 @@ def test_decompositions_go_straight_to_their_table(spark, scratch, kept, job):
     assert "epoch" in kept and "imf_0" not in kept
 
 
-@pytest.mark.parametrize("job", ["run_request_dispatch"])
+@pytest.mark.parametrize("job", ["request_queue_run", "run_request_dispatch"])
 def test_only_the_close_is_left_beside_the_tables_while_decompositions_are_written(spark, scratch, monkeypatch, job):
     left, folders, decompose = [], [], refresh.modes.decompose
     monkeypatch.setattr(refresh, "new_run_dir", lambda spark, label: folders.append(f"{scratch}/{label}") or folders[-1])
